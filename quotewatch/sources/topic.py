@@ -3,9 +3,10 @@
 A topic carries ``msg_key`` / ``msg_value`` text (plus ``msg_partition`` and
 ``msg_offset`` where the transport has them).  :class:`KafkaTopic` uses
 Spark's Kafka source and sink.  :class:`FileTopic` keeps messages as Parquet
-files in one folder: every publish step writes a new ``step=<n>`` sub-folder
-(moved in whole, so readers never see half a step), and a stream reading the
-folder picks up each step as it lands.  A subscriber that starts "at the
+files in one folder: each writer owns a ``writer=<name>`` sub-folder, every
+publish step writes a new ``step=<n>`` folder below it (written or moved in
+whole, so readers never see half a step), and a stream reading the topic
+picks up each step as it lands.  A subscriber that starts "at the
 latest" records the last step present at its first start and ignores
 everything up to it on every restart.
 """
@@ -28,21 +29,34 @@ MESSAGE = T.StructType(
 )
 
 
+_PARTS = T.StructType([T.StructField("writer", T.StringType()), T.StructField("step", T.IntegerType())])
+
+
 class FileTopic:
     """A topic stored as step folders of Parquet files under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, writer: str = "main"):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.writer = writer
+
+    @property
+    def writer_path(self) -> str:
+        return f"{self.path}/writer={self.writer}"
+
+    def as_writer(self, writer: str) -> "FileTopic":
+        """The same topic, publishing under another writer name."""
+        return FileTopic(self.spark, self.path, writer)
 
     def steps(self) -> list[int]:
-        return sorted(int(n.split("=", 1)[1]) for n in fs.list_names(self.spark, self.path) if n.startswith("step="))
+        names = fs.list_names(self.spark, self.writer_path)
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("step="))
 
     def next_step(self) -> int:
         return max(self.steps(), default=-1) + 1
 
     def step_path(self, step: int) -> str:
-        return f"{self.path}/step={step}"
+        return f"{self.writer_path}/step={step}"
 
     def publish(self, messages: DataFrame, step: int | None = None) -> int:
         """Write ``messages`` as one new step and return its number."""
@@ -54,13 +68,13 @@ class FileTopic:
         """All messages published so far (batch)."""
         reader = self.spark.read.option("basePath", self.path)
         if schema is not None:
-            reader = reader.schema(T.StructType(schema.fields + [T.StructField("step", T.IntegerType())]))
+            reader = reader.schema(T.StructType(schema.fields + _PARTS.fields))
         return reader.parquet(self.path)
 
     def read_stream(self, schema: T.StructType, after_step: int = -1, max_files_per_trigger: int | None = None) -> DataFrame:
-        """Messages as a stream; steps up to ``after_step`` are skipped."""
+        """Messages of all writers as a stream; steps up to ``after_step`` are skipped."""
         fs.mkdirs(self.spark, self.path)
-        full = T.StructType(schema.fields + [T.StructField("step", T.IntegerType())])
+        full = T.StructType(schema.fields + _PARTS.fields)
         reader = self.spark.readStream.schema(full).option("basePath", self.path)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
