@@ -48,17 +48,17 @@ def parse_date(text: Column) -> Column:
 
 def typed_fields(t: Column, literal: bool = False) -> dict[str, Column]:
     """Typed value of each field of a token array (NULL where invalid)."""
-    out: dict[str, Column] = {"date": parse_date(t.getItem(0))}
+    out: dict[str, Column] = {"date": parse_date(F.get(t, 0))}
     for i, name in enumerate(PRICE_FIELDS, start=1):
-        raw = t.getItem(i)
+        raw = F.get(t, i)
         out[name] = N.decimal_to_float(raw) if literal else N.decimal_to_double(raw)
-    raw_volume = t.getItem(6)
+    raw_volume = F.get(t, 6)
     long_volume = N.truncate_to_long(N.decimal_to_double(raw_volume))
     if literal:
         out["volume"] = F.when(long_volume.isNotNull(), N.saturate_to_int(raw_volume.try_cast("float")))
     else:
         out["volume"] = long_volume
-    out["stock_id"] = t.getItem(7)
+    out["stock_id"] = F.get(t, 7)
     return out
 
 

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 # Characters trimmed from both ends of a symbol-file line: U+0000 to U+0020.
 _EDGE = r"^[\x00-\x20]+|[\x00-\x20]+$"
-# Never present in a line, so an empty CSV field reads as "" and a missing
-# field as NULL.
-_NO_NULL_TOKEN = "\u0000"
 
 
 def _body(symbol_lines: DataFrame) -> DataFrame:
@@ -37,11 +34,17 @@ def symbol_entries(symbol_lines: DataFrame, csv: bool = False) -> DataFrame:
         rec = F.from_csv(
             F.col("line"),
             "flag STRING, stock_id STRING, title STRING",
-            {"quote": '"', "escape": '"', "nullValue": _NO_NULL_TOKEN, "mode": "PERMISSIVE"},
+            {"quote": '"', "escape": '"', "mode": "PERMISSIVE"},
         )
-        parsed = body.select("line_no", rec.alias("r"))
-        return parsed.filter(F.col("r.title").isNotNull() & F.col("r.stock_id").isNotNull()).select(
-            "line_no", F.col("r.stock_id").alias("stock_id"), F.col("r.title").alias("title")
+        # The CSV reader returns NULL for both an empty and a missing field, so
+        # the field count comes from the separators outside quoted sections.
+        unquoted = F.regexp_replace("line", r'"(?:[^"]|"")*"', "")
+        fields = F.size(F.split(unquoted, ",", -1))
+        parsed = body.select("line_no", rec.alias("r"), fields.alias("n"))
+        return parsed.filter(F.col("n") >= 3).select(
+            "line_no",
+            F.coalesce(F.col("r.stock_id"), F.lit("")).alias("stock_id"),
+            F.coalesce(F.col("r.title"), F.lit("")).alias("title"),
         )
     pieces = body.select("line_no", F.split("line", ",", 3).alias("p"))
     return pieces.filter(F.size("p") == 3).select(
