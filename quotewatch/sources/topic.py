@@ -64,6 +64,10 @@ class FileTopic:
         messages.write.mode("overwrite").parquet(self.step_path(n))
         return n
 
+    def publish_empty(self, schema: T.StructType, step: int | None = None) -> int:
+        """Write a step with no rows: readers see a new batch that adds nothing."""
+        return self.publish(self.spark.createDataFrame([], schema).repartition(1), step)
+
     def read(self, schema: T.StructType | None = None) -> DataFrame:
         """All messages published so far (batch)."""
         reader = self.spark.read.option("basePath", self.path)
