@@ -2,7 +2,7 @@
 
 One projection computes the typed fields and the reject reason together, so
 accepted rows and rejects come from a single scan with no shuffle; the
-split into the two outputs is a filter on ``reason``.
+split into the two outputs is a filter on ``reason`` above it.
 """
 
 from __future__ import annotations
@@ -32,7 +32,11 @@ def check_lines(df: DataFrame, line_col: str = "line", literal: bool = False) ->
     # Typed fields first, each computed once; the reason then refers to them.
     staged = with_tokens.select(*keep, t, *[typed[name].alias(name) for name in QUOTE_FIELDS])
     reason = L.reject_reason(t, {name: F.col(name) for name in QUOTE_FIELDS})
-    return staged.select(*keep, *QUOTE_FIELDS, reason.alias("reason"))
+    out = staged.select(*keep, *QUOTE_FIELDS, reason.alias("reason"))
+    # Filters on ``reason`` would otherwise be pushed below this projection
+    # with the whole validation inlined at every reference; a one-row
+    # generator keeps the checks computed once per line.
+    return out.select(F.inline(F.array(F.struct(*[F.col(c) for c in out.columns]))))
 
 
 def accepted(checked: DataFrame, keep: list[str]) -> DataFrame:
