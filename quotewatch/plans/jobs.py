@@ -11,6 +11,7 @@ under the session's checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,13 +166,11 @@ def bars_from_lines(
     Rejected lines are written to the quarantine folder; the returned
     DataFrame is the computed bars (one per key).
     """
-    checked = checked_lines(spark, folder)
-    validate.rejected(checked, [*LINE_KEYS, "line"]).write.mode("overwrite").parquet(
-        _scratch(spark, "quarantine-lines", quarantine)
-    )
+    checked = _with_rejects_set_aside(spark, checked_lines(spark, folder), quarantine)
     computed = _bars_from_quotes_df(validate.accepted(checked, LINE_KEYS), titles(spark, folder))
     store = bar_store.BarStore(spark, _scratch(spark, "bar-store", store_path))
     version = store.upsert(computed)
+    checked.unpersist()
     return spark.read.parquet(f"{store.path}/version={version}")
 
 
@@ -202,9 +201,23 @@ def price_ranges_literal(spark: SparkSession, folder: str) -> DataFrame:
     return ranges.price_ranges_literal(quotes(spark, folder))
 
 
-def _publish_alerts(spark: SparkSession, alerts: DataFrame, topic_path: str | None) -> None:
+def _publish_alerts(spark: SparkSession, alerts: DataFrame, topic_path: str | None) -> DataFrame:
+    """Write the alerts once, publish their text from the written rows, return them."""
+    rows_path = session.run_folder(spark, "alerts")
+    alerts.write.mode("overwrite").parquet(rows_path)
+    rows = spark.read.parquet(rows_path)
     topic = FileTopic(spark, _scratch(spark, "alert-topic", topic_path))
-    topic.publish(alerts.select(F.lit(None).cast("string").alias("msg_key"), alert_text().alias("msg_value")))
+    topic.publish(rows.select(F.lit(None).cast("string").alias("msg_key"), alert_text().alias("msg_value")))
+    return rows
+
+
+def _with_rejects_set_aside(spark: SparkSession, checked: DataFrame, quarantine: str | None) -> DataFrame:
+    """Write rejected lines to the quarantine table; return the checked lines, kept for reuse."""
+    kept = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    validate.rejected(kept, [*LINE_KEYS, "line"]).write.mode("overwrite").parquet(
+        _scratch(spark, "quarantine-lines", quarantine)
+    )
+    return kept
 
 
 def anomalies(
@@ -216,8 +229,7 @@ def anomalies(
 ) -> DataFrame:
     """Titled ranges above ``percent``; each is published as alert text."""
     result = ranges.anomalies(ranges.price_ranges(quotes(spark, folder), days), titles(spark, folder), percent)
-    _publish_alerts(spark, result, topic_path)
-    return result
+    return _publish_alerts(spark, result, topic_path)
 
 
 def anomalies_custom(spark: SparkSession, folder: str, days: int = 14, percent: float = 12.5) -> DataFrame:
@@ -235,21 +247,18 @@ def anomalies_from_messages(spark: SparkSession, folder: str, topic_path: str |
     """Quote topic -> titled 7-day range alerts above 40%, published as text."""
     q = validate.accepted(checked_messages(spark, folder), MESSAGE_KEYS)
     result = ranges.anomalies(ranges.price_ranges(q), titles(spark, folder))
-    _publish_alerts(spark, result, topic_path)
-    return result
+    return _publish_alerts(spark, result, topic_path)
 
 
 def anomalies_from_lines(
     spark: SparkSession, folder: str, topic_path: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
     """Part files -> titled 7-day range alerts above 40%; rejects set aside."""
-    checked = checked_lines(spark, folder)
-    validate.rejected(checked, [*LINE_KEYS, "line"]).write.mode("overwrite").parquet(
-        _scratch(spark, "quarantine-lines", quarantine)
-    )
+    checked = _with_rejects_set_aside(spark, checked_lines(spark, folder), quarantine)
     result = ranges.anomalies(ranges.price_ranges(validate.accepted(checked, LINE_KEYS)), titles(spark, folder))
-    _publish_alerts(spark, result, topic_path)
-    return result
+    rows = _publish_alerts(spark, result, topic_path)
+    checked.unpersist()
+    return rows
 
 
 def anomaly_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,7 +279,9 @@ def anomaly_counts_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
 def alert_texts(spark: SparkSession, folder: str, topic_path: str | None = None) -> DataFrame:
     """Alert text of each anomaly, as published to the alert topic."""
     found = ranges.anomalies(ranges.price_ranges(quotes(spark, folder)), titles(spark, folder))
-    texts = found.select("window_start", "stock_id", alert_text().alias("text"))
+    texts_path = session.run_folder(spark, "alert-texts")
+    found.select("window_start", "stock_id", alert_text().alias("text")).write.mode("overwrite").parquet(texts_path)
+    texts = spark.read.parquet(texts_path)
     topic = FileTopic(spark, _scratch(spark, "alert-topic", topic_path))
     topic.publish(texts.select(F.lit(None).cast("string").alias("msg_key"), F.col("text").alias("msg_value")))
     return texts
@@ -282,10 +293,10 @@ def alert_feed(spark: SparkSession, folder: str, topic_path: str | None = None)
     taps = q.select(F.lit("quote").alias("kind"), quote_text().alias("text"))
     found = ranges.anomalies(ranges.price_ranges(q), titles(spark, folder))
     alerts = found.select(F.lit("alert").alias("kind"), alert_text().alias("text"))
-    feed = taps.unionByName(alerts)
     topic = FileTopic(spark, _scratch(spark, "alert-topic", topic_path))
-    topic.publish(feed.select(F.col("kind").alias("msg_key"), F.col("text").alias("msg_value")))
-    return feed
+    step = topic.publish(taps.unionByName(alerts).select(F.col("kind").alias("msg_key"), F.col("text").alias("msg_value")))
+    published = spark.read.parquet(topic.step_path(step))
+    return published.select(F.col("msg_key").alias("kind"), F.col("msg_value").alias("text"))
 
 
 # -- stored bars and reports ----------------------------------------------
