@@ -315,6 +315,48 @@ BARS_FROM_LINES_LITERAL_SQL = f"""WITH {_checked(_LINES, 'line', 'file, line_no'
 SELECT b.window_start, b.stock_id, t.title, b.close, b.low, b.high, b.volume
 FROM literal_bars b LEFT JOIN symbol_titles t USING (stock_id)"""
 
+_RESULT = r"'^Result\((-?[0-9]+),(-?[0-9]+),([^,]*),(.*),([^,]*),([^,]*),([^,]*)\)$'"
+_QUOTE = (
+    r"'^StockPrice\([A-Za-z]{3} ([A-Za-z]{3}) ([0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}) (\S+) (-?[0-9]+),"
+    r"([^,]*),([^,]*),([^,]*),([^,]*),([^,]*),([^,]*),(.*)\)$'"
+)
+
+
+def _g(pattern: str, i: int) -> str:
+    return f"regexp_extract(msg_value, {pattern}, {i})"
+
+
+def _nn(expr: str) -> str:
+    return f"CASE WHEN {expr} <> 'null' THEN {expr} END"
+
+
+PARSE_ALERT_RESULTS_SQL = f"""
+SELECT msg_partition, msg_offset,
+       CAST({_g(_RESULT, 1)} AS BIGINT) AS window_start,
+       CAST({_g(_RESULT, 2)} AS BIGINT) AS window_end,
+       {_g(_RESULT, 3)} AS stock_id,
+       {_nn(_g(_RESULT, 4))} AS title,
+       TRY_CAST({_nn(_g(_RESULT, 5))} AS DOUBLE) AS min_low,
+       TRY_CAST({_nn(_g(_RESULT, 6))} AS DOUBLE) AS max_high,
+       TRY_CAST({_nn(_g(_RESULT, 7))} AS DOUBLE) AS fluctuation
+FROM alert_messages WHERE regexp_matches(msg_value, {_RESULT})"""
+
+_QUOTE_PARTS = "['mon', 'day', 'hms', 'zone', 'yr', 'o', 'h', 'l', 'c', 'a', 'v', 'sym']"
+
+
+def _np(field: str, kind: str) -> str:
+    return f"TRY_CAST(CASE WHEN p.{field} <> 'null' THEN p.{field} END AS {kind})"
+
+
+PARSE_ALERT_QUOTES_SQL = f"""
+SELECT msg_partition, msg_offset,
+       timezone('UTC', strptime(p.yr || ' ' || p.mon || ' ' || p.day || ' ' || p.hms, '%Y %b %d %H:%M:%S')) AS date,
+       {_np('o', 'DOUBLE')} AS open, {_np('h', 'DOUBLE')} AS high, {_np('l', 'DOUBLE')} AS low,
+       {_np('c', 'DOUBLE')} AS close, {_np('a', 'DOUBLE')} AS adjusted_close, {_np('v', 'BIGINT')} AS volume,
+       p.sym AS stock_id
+FROM (SELECT msg_partition, msg_offset, regexp_extract(msg_value, {_QUOTE}, {_QUOTE_PARTS}) AS p
+      FROM alert_messages WHERE regexp_matches(msg_value, {_QUOTE}))"""
+
 # Query name -> statement of its result.
 BY_QUERY = {
     "symbol_titles": SYMBOL_TITLES_SQL,
@@ -348,4 +390,6 @@ BY_QUERY = {
     "bars_from_lines_literal": BARS_FROM_LINES_LITERAL_SQL,
     "anomalies_from_lines": ANOMALIES_FROM_LINES_SQL,
     "anomalies_from_messages": ANOMALIES_FROM_MESSAGES_SQL,
+    "parse_alert_results": PARSE_ALERT_RESULTS_SQL,
+    "parse_alert_quotes": PARSE_ALERT_QUOTES_SQL,
 }

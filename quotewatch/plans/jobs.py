@@ -370,3 +370,18 @@ def late_quotes(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators.lateness import late_quotes as find_late
 
     return find_late(quotes(spark, folder), BAR_DAYS, RANGE_DAYS)
+
+
+# -- the alert topic, read back -------------------------------------------
+def parse_alert_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert-topic ``Result`` texts typed back into range alerts."""
+    from ..operators.alerts import alert_results
+
+    return alert_results(table(spark, folder, "alert_messages"), MESSAGE_KEYS)
+
+
+def parse_alert_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert-topic ``StockPrice`` texts (the quote tap) typed back into quotes."""
+    from ..operators.alerts import tapped_quotes
+
+    return tapped_quotes(table(spark, folder, "alert_messages"), MESSAGE_KEYS)
