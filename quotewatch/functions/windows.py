@@ -4,8 +4,8 @@ A window of ``days`` days is ``[s, s + days * 86,400,000)`` in epoch
 milliseconds, where ``s`` is the largest multiple of the width not after the
 event time.  Windows are not calendar months or weeks: 7-day windows start on
 Thursdays and windows before 1970 have negative starts.  The arithmetic is
-done on exact integers (``pmod`` of epoch microseconds), so negative times and
-sub-millisecond parts floor correctly.
+done on exact integers (``pmod`` of epoch milliseconds), so negative times
+floor correctly.
 """
 
 from __future__ import annotations
@@ -24,9 +24,10 @@ def width_ms(days: int) -> int:
 
 def window_start_ms(ts: Column | str, days: int) -> Column:
     """Start of the ``days``-day window holding ``ts``, in epoch ms."""
-    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
-    w = F.lit(width_ms(days) * 1000)
-    return ((micros - F.pmod(micros, w)) / 1000).cast("bigint")
+    # unix_millis floors, so sub-millisecond parts before 1970 round down too.
+    ms = F.unix_millis(F.col(ts) if isinstance(ts, str) else ts)
+    w = F.lit(width_ms(days))
+    return ms - F.pmod(ms, w)
 
 
 def window_end_ms(start: Column | str, days: int) -> Column:
