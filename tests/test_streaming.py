@@ -89,3 +89,33 @@ def test_literal_stream_bars_between_on_time_and_all(spark, data_root):
             assert (r.close, r.low, r.high, r.volume) == (every[k].close, every[k].low, every[k].high, every[k].volume)
         else:
             assert k in on_time or r.volume <= every[k].volume
+
+
+def test_application_from_settings_on_folder_topics(spark, data_root, tmp_path):
+    from quotewatch.sources.store import BarStore
+    from quotewatch.sources.topic import FileTopic
+    from quotewatch.streaming import app
+
+    folder = f"{data_root}/sf0.001"
+    # Made-up symbol file for the run.
+    symbol_file = tmp_path / "symbols.csv"
+    lines = spark.read.parquet(f"{folder}/symbol_lines.parquet").orderBy("line_no").collect()
+    symbol_file.write_text("".join(r.line + "\n" for r in lines), encoding="utf-8")
+    settings = app.Settings(
+        symbols=str(symbol_file), bar_table=str(tmp_path / "bars"), checkpoints=str(tmp_path / "ck"),
+        quote_topic=str(tmp_path / "quotes"), alert_topic=str(tmp_path / "alerts"), interval="0 seconds", tap=True,
+    )
+    topic = FileTopic(spark, settings.quote_topic)
+    topic.publish(spark.read.parquet(f"{folder}/quote_messages.parquet").select(
+        "msg_partition", "msg_offset", "msg_key", "msg_value"))
+    queries = app.start(spark, settings)
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    got = BarStore(spark, settings.bar_table).read().count()
+    assert got == jobs.bars_from_messages(spark, folder).count()
+    tapped = FileTopic(spark, settings.alert_topic, writer="tap").read().count()
+    assert tapped == jobs.parse_quote_messages(spark, folder).count()
