@@ -119,3 +119,35 @@ def test_application_from_settings_on_folder_topics(spark, data_root, tmp_path):
     assert got == jobs.bars_from_messages(spark, folder).count()
     tapped = FileTopic(spark, settings.alert_topic, writer="tap").read().count()
     assert tapped == jobs.parse_quote_messages(spark, folder).count()
+
+
+def test_replay_drops_quotes_of_windows_closed_two_files_earlier(spark, tmp_path):
+    # Made-up part files replayed one per step.
+    def line(date, sym, close=10.0):
+        return f"{date}T00:00:00.000Z,{close},{close},{close},{close},{close},100,{sym}"
+
+    header = "Date,Open,High,Low,Close,Adj Close,Volume,Symbol"
+    files = {
+        "quotes/part-00000.csv": [header, line("2020-03-01", "AAA")],
+        "quotes/part-00001.csv": [header, line("2020-06-01", "AAA")],
+        "quotes/part-00002.csv": [header, line("2020-01-05", "AAA"), line("2020-05-20", "BBB")],
+    }
+    rows = [(f, i, text) for f, lines in files.items() for i, text in enumerate(lines)]
+    folder = tmp_path / "tables"
+    spark.createDataFrame(rows, "file string, line_no bigint, line string").write.parquet(str(folder / "quote_lines.parquet"))
+    spark.createDataFrame([(0, "Traded,Symbol,Name"), (1, "Y,AAA,Alpha")], "line_no bigint, line string").write.parquet(
+        str(folder / "symbol_lines.parquet"))
+
+    got = {(r.window_start, r.stock_id): r for r in stream.stream_replay_bars(spark, str(folder)).collect()}
+
+    def start(day):
+        ms = int(dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+        return ms - ms % 2_592_000_000
+
+    # 2020-01-05's window ended before 2020-03-01 minus one day (file two steps earlier): dropped.
+    assert (start("2020-01-05"), "AAA") not in got
+    # 2020-05-20's window ends after 2020-06-01 minus one day: counted.
+    assert got[(start("2020-05-20"), "BBB")].title is None
+    assert got[(start("2020-03-01"), "AAA")].title == "Alpha"
+    assert (start("2020-06-01"), "AAA") in got
+    assert len(got) == 3
