@@ -20,7 +20,7 @@ from ..functions.text import alert_text, quote_text
 from ..operators import audit, bars, ranges, report, symbols, validate
 from ..operators.lookup import attach_titles
 from ..operators.ordering import with_position
-from ..schemas import BAR_COLUMNS, BAR_DAYS, DEFAULT_PERCENT, RANGE_DAYS
+from ..schemas import ANOMALY_COLUMNS, BAR_COLUMNS, BAR_DAYS, DEFAULT_PERCENT, RANGE_DAYS
 from ..sources import store as bar_store
 from ..sources.tables import table
 from ..sources.topic import FileTopic
@@ -202,13 +202,17 @@ def price_ranges_literal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _publish_alerts(spark: SparkSession, alerts: DataFrame, topic_path: str | None) -> DataFrame:
-    """Write the alerts once, publish their text from the written rows, return them."""
-    rows_path = session.run_folder(spark, "alerts")
-    alerts.write.mode("overwrite").parquet(rows_path)
-    rows = spark.read.parquet(rows_path)
+    """Publish each alert's text to the alert topic in one write and return the alerts.
+
+    The typed alert travels beside its text, so the result is read back from
+    the published step without computing the alerts twice.
+    """
     topic = FileTopic(spark, _scratch(spark, "alert-topic", topic_path))
-    topic.publish(rows.select(F.lit(None).cast("string").alias("msg_key"), alert_text().alias("msg_value")))
-    return rows
+    messages = alerts.select(
+        *ANOMALY_COLUMNS, F.lit(None).cast("string").alias("msg_key"), alert_text().alias("msg_value")
+    )
+    step = topic.publish(messages)
+    return spark.read.parquet(topic.step_path(step)).select(*ANOMALY_COLUMNS)
 
 
 def _with_rejects_set_aside(spark: SparkSession, checked: DataFrame, quarantine: str | None) -> DataFrame:
@@ -279,12 +283,12 @@ def anomaly_counts_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
 def alert_texts(spark: SparkSession, folder: str, topic_path: str | None = None) -> DataFrame:
     """Alert text of each anomaly, as published to the alert topic."""
     found = ranges.anomalies(ranges.price_ranges(quotes(spark, folder)), titles(spark, folder))
-    texts_path = session.run_folder(spark, "alert-texts")
-    found.select("window_start", "stock_id", alert_text().alias("text")).write.mode("overwrite").parquet(texts_path)
-    texts = spark.read.parquet(texts_path)
     topic = FileTopic(spark, _scratch(spark, "alert-topic", topic_path))
-    topic.publish(texts.select(F.lit(None).cast("string").alias("msg_key"), F.col("text").alias("msg_value")))
-    return texts
+    step = topic.publish(
+        found.select("window_start", "stock_id", F.lit(None).cast("string").alias("msg_key"), alert_text().alias("msg_value"))
+    )
+    published = spark.read.parquet(topic.step_path(step))
+    return published.select("window_start", "stock_id", F.col("msg_value").alias("text"))
 
 
 def alert_feed(spark: SparkSession, folder: str, topic_path: str | None = None) -> DataFrame:
