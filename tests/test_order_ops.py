@@ -3,6 +3,8 @@
 import random
 
 import numpy as np
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quotewatch.operators import halving
@@ -93,3 +95,27 @@ def test_max_before_and_late_quotes(spark):
                     expect.add(s)
         running = d if running is None else max(running, d)
     assert late == expect
+
+
+float32s = st.floats(width=32, allow_nan=False, allow_infinity=False, min_value=-1.0000000150474662e30, max_value=1.0000000150474662e30)
+values = st.one_of(float32s, st.sampled_from([0.0, -0.0, 1e-40, 3.5, 3.5000002, -7.25, 16777217.0]))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
+@given(st.lists(st.lists(values, min_size=1, max_size=300), min_size=1, max_size=6))
+def test_fold_matches_brute_force_on_extreme_values(spark, groups):
+    rows = []
+    seq = 0
+    for g, vals in enumerate(groups):
+        for v in vals:
+            seq += 1
+            rows.append((f"G{g}", seq, float(np.float32(v))))
+    df = spark.createDataFrame(rows, "stock_id string, seq bigint, close double").select(
+        F.lit(0).cast("bigint").alias("window_start"), "stock_id", "seq",
+        F.col("close").cast("float").alias("close"), F.col("close").cast("float").alias("low"),
+        F.col("close").cast("float").alias("high"), F.lit(1).alias("volume"),
+    )
+    got = {r.stock_id: r.close for r in halving.fold_bars(df, ["window_start", "stock_id"], ["seq"]).collect()}
+    for g, vals in enumerate(groups):
+        want = brute_fold([float(np.float32(v)) for v in vals])
+        assert got[f"G{g}"] == want or (got[f"G{g}"] == 0 and want == 0)
