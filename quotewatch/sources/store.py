@@ -48,8 +48,11 @@ class BarStore:
             int(n.split("=", 1)[1]) for n in fs.list_names(self.spark, self.path) if n.startswith("version=")
         )
 
-    def base_version(self) -> int:
+    def base_version(self, below: int | None = None) -> int:
+        """The newest compacted version (only those below ``below`` if given)."""
         marks = [int(n[len(_BASE_MARK):]) for n in fs.list_names(self.spark, self.path) if n.startswith(_BASE_MARK)]
+        if below is not None:
+            marks = [m for m in marks if m < below]
         return max(marks, default=0)
 
     def next_version(self) -> int:
@@ -74,6 +77,22 @@ class BarStore:
         fs.mkdirs(self.spark, f"{self.path}/{_BASE_MARK}{v}")
         return v
 
+    def upsert_compacted(self, bars: DataFrame, version: int) -> int:
+        """Upsert ``bars`` as ``version`` holding the whole merged table, then mark it the base.
+
+        Only versions below ``version`` are merged with ``bars``, so writing
+        the same batch again yields the same content.
+        """
+        self.create_if_absent()
+        fresh = bars.select(*[F.col(c).cast(BAR[c].dataType) for c in BAR_COLUMNS], F.lit(version).cast("bigint").alias("version"))
+        raw = self.spark.read.schema(STORED).option("basePath", self.path).parquet(self.path)
+        start = self.base_version(below=version)
+        earlier = raw.filter((F.col("version") >= F.lit(start)) & (F.col("version") < F.lit(version)))
+        merged = merge_versions(earlier.unionByName(fresh))
+        merged.write.mode("overwrite").parquet(f"{self.path}/version={version}")
+        fs.mkdirs(self.spark, f"{self.path}/{_BASE_MARK}{version}")
+        return version
+
     # -- reads ------------------------------------------------------------
     def _raw(self) -> DataFrame:
         self.create_if_absent()

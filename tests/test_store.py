@@ -35,3 +35,40 @@ def test_compaction_keeps_content(spark, tmp_path):
     before = sorted(store.read().collect())
     store.compact()
     assert sorted(store.read().collect()) == before
+
+
+def test_compacting_upsert_equals_plain_upserts_and_repeats_cleanly(spark, tmp_path):
+    a = BarStore(spark, str(tmp_path / f"a-{uuid.uuid4().hex}"))
+    b = BarStore(spark, str(tmp_path / f"b-{uuid.uuid4().hex}"))
+    batches = [
+        spark.createDataFrame([(0, "A", "t", 1.0, 1.0, 1.0, 1), (0, "B", None, 2.0, 2.0, 2.0, 2)], COLS),
+        spark.createDataFrame([(0, "A", "u", 3.0, 3.0, 3.0, 3)], COLS),
+        spark.createDataFrame([(30, "A", "v", 4.0, 4.0, 4.0, 4), (0, "B", "w", 5.0, 5.0, 5.0, 5)], COLS),
+    ]
+    for i, df in enumerate(batches):
+        a.upsert(df, version=i)
+        if i == 1:
+            b.upsert_compacted(df, version=i)
+            b.upsert_compacted(df, version=i)
+        else:
+            b.upsert(df, version=i)
+    assert sorted(a.read().collect()) == sorted(b.read().collect())
+    assert b.base_version() == 1
+
+
+def test_stream_writer_with_frequent_compaction(spark, tmp_path):
+    from quotewatch.streaming.pipeline import bar_upsert_writer
+
+    side = spark.createDataFrame([("A", "Alpha")], "stock_id string, title string")
+    cols = "window_start bigint, stock_id string, close double, low double, high double, volume bigint"
+    plain = BarStore(spark, str(tmp_path / f"p-{uuid.uuid4().hex}"))
+    packed = BarStore(spark, str(tmp_path / f"c-{uuid.uuid4().hex}"))
+    w_plain, w_packed = bar_upsert_writer(plain, side, compact_every=0), bar_upsert_writer(packed, side, compact_every=2)
+    for i in range(5):
+        batch = spark.createDataFrame([(0, "A", float(i), 0.0, 9.0, i), (i * 30, "B", 1.0, 1.0, 1.0, 1)], cols)
+        w_plain(batch, i)
+        w_packed(batch, i)
+        if i == 3:
+            w_packed(batch, i)  # a batch applied again after a restart
+    assert sorted(plain.read().collect()) == sorted(packed.read().collect())
+    assert packed.base_version() == 3
