@@ -23,15 +23,6 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def stripped(text: Column | str) -> Column:
-    return F.regexp_replace(_c(text), r"^\s+|\s+$", "")
-
-
-def is_decimal(text: Column | str) -> Column:
-    """True when the text is a decimal number in the accepted syntax."""
-    return F.coalesce(_c(text).rlike(DECIMAL_PATTERN), F.lit(False))
-
-
 # Largest finite values of the two float widths.
 DOUBLE_MAX = 1.7976931348623157e308
 FLOAT_MAX = 3.4028234663852886e38
@@ -78,19 +69,9 @@ def literal_volume(volume: Column | str) -> Column:
     return saturate_to_int(_c(volume).cast("float"))
 
 
-def wrapped_sum_parts(v: Column | str) -> tuple[Column, Column]:
-    """Two partial sums that together give an exact sum modulo 2^32.
-
-    The low 16 bits and the signed high part of each 32-bit value are summed
-    separately as 64-bit integers, so no partial sum overflows for any
-    realistic row count and the sums combine in any order.
-    """
-    v = _c(v).cast("bigint")
-    return F.sum(F.pmod(v, F.lit(65536))), F.sum(F.shiftright(v, 16))
-
-
 def wrapped_int(lo_sum: Column, hi_sum: Column) -> Column:
-    """Combine the partial sums into the 32-bit wraparound total."""
+    """32-bit wraparound total from the sums of the low 16 bits and of the signed
+    high parts of 32-bit values (each sum a 64-bit integer that cannot overflow)."""
     two32 = F.lit(2**32)
     u = F.pmod(F.pmod(hi_sum, F.lit(65536)) * 65536 + F.pmod(lo_sum, two32), two32)
     return F.when(u >= F.lit(2**31), u - two32).otherwise(u).cast("int")

@@ -33,19 +33,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
-    """Full paths of the data files directly under ``path``, sorted by name."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for s in fs.listStatus(p):
-        name = str(s.getPath().getName())
-        if s.isFile() and not name.startswith(("_", ".")) and name.endswith(suffix):
-            out.append(str(s.getPath().toString()))
-    return sorted(out)
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst`` (parent folders are created)."""
     fs, s = _fs(spark, src)

@@ -18,9 +18,11 @@ from ..operators.ordering import with_position
 
 
 def read_lines(spark: SparkSession, path: str, skip_unreadable: bool = True, name_only: bool = False) -> DataFrame:
-    """``file, line_no, line`` for every line of every file under ``path``."""
-    reader = spark.read.option("ignoreCorruptFiles", str(skip_unreadable).lower()).option(
-        "ignoreMissingFiles", str(skip_unreadable).lower()
+    """``file, line_no, line`` for every line of every file under ``path`` (sub-folders included)."""
+    reader = (
+        spark.read.option("ignoreCorruptFiles", str(skip_unreadable).lower())
+        .option("ignoreMissingFiles", str(skip_unreadable).lower())
+        .option("recursiveFileLookup", "true")
     )
     raw = reader.text(path).select(
         F.col("value").alias("line"),

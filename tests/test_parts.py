@@ -30,3 +30,31 @@ def test_symbol_file_from_disk(spark, tmp_path):
     path.write_text("Traded,Symbol,Name\nY,AAA,Old Alpha\nY,AAA,Alpha Corp\nY,ZRO,\n", encoding="utf-8")
     got = dict(symbols.symbol_titles(read_symbol_file(spark, str(path))).collect())
     assert got == {"AAA": "Alpha Corp", "ZRO": ""}
+
+
+def test_jobs_from_files_match_table_jobs(spark, data_root, tmp_path):
+    from quotewatch.plans import files, jobs
+
+    folder = f"{data_root}/sf0.01"
+    parts = tmp_path / "parts"
+    by_file = {}
+    for r in spark.read.parquet(f"{folder}/quote_lines.parquet").collect():
+        by_file.setdefault(r.file, []).append((r.line_no, r.line))
+    for name, rows in by_file.items():
+        target = parts / name
+        os.makedirs(target.parent, exist_ok=True)
+        target.write_text("".join(line + "\n" for _, line in sorted(rows)), encoding="utf-8")
+    symbol_file = tmp_path / "symbols.csv"
+    sym = spark.read.parquet(f"{folder}/symbol_lines.parquet").orderBy("line_no").collect()
+    symbol_file.write_text("".join(r.line + "\n" for r in sym), encoding="utf-8")
+
+    from compare import same_rows
+
+    got = files.bars_from_files(spark, str(parts), str(symbol_file), str(tmp_path / "store"), str(tmp_path / "q"))
+    ok, msg = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in jobs.bars_from_lines(spark, folder).collect()])
+    assert ok, msg
+    alerts = files.anomalies_from_files(spark, str(parts), str(symbol_file))
+    ok, msg = same_rows(
+        [tuple(r) for r in alerts.collect()], [tuple(r) for r in jobs.anomalies_from_lines(spark, folder).collect()]
+    )
+    assert ok, msg
