@@ -27,7 +27,8 @@ from ..schemas import PRICE_FIELDS
 from . import numbers as N
 
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
-DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
+# The trailing Z is read as a zero offset, so parsing does not depend on the session time zone.
+DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
 REASONS = ["field_count", "empty_field", "bad_number", "bad_date"]
 
