@@ -191,6 +191,18 @@ SELECT coalesce(s.window_start, f.window_start) AS window_start,
 FROM stored s FULL OUTER JOIN fresh f
   ON s.window_start = f.window_start AND s.stock_id = f.stock_id"""
 
+UPSERT_CHANGES_SQL = f"""WITH {SYMBOL_ENTRIES_CTE}, {PERIOD_BARS_CTE},
+stored AS (SELECT DISTINCT window_start, stock_id, close, low, high, volume FROM bar_store)
+SELECT coalesce(s.window_start, b.window_start) AS window_start,
+       coalesce(s.stock_id, b.stock_id) AS stock_id,
+       CASE WHEN s.stock_id IS NULL THEN 'insert'
+            WHEN b.stock_id IS NULL THEN 'keep'
+            WHEN s.close IS NOT DISTINCT FROM b.close AND s.low IS NOT DISTINCT FROM b.low
+                 AND s.high IS NOT DISTINCT FROM b.high AND s.volume IS NOT DISTINCT FROM b.volume THEN 'same'
+            ELSE 'update' END AS action,
+       s.close AS stored_close, b.close AS fresh_close, s.volume AS stored_volume, b.volume AS fresh_volume
+FROM stored s FULL OUTER JOIN bars b ON s.window_start = b.window_start AND s.stock_id = b.stock_id"""
+
 LATE_QUOTES_SQL = f"""
 WITH once AS (SELECT seq, any_value(stock_id) AS stock_id, any_value(date) AS date FROM quotes GROUP BY seq),
 seen AS (
@@ -377,6 +389,7 @@ BY_QUERY = {
     "volume_by_symbol": VOLUME_BY_SYMBOL_SQL,
     "untitled_symbols": UNTITLED_SYMBOLS_SQL,
     "upsert_bars": UPSERT_BARS_SQL,
+    "upsert_changes": UPSERT_CHANGES_SQL,
     "late_quotes": LATE_QUOTES_SQL,
     "replay_parts": REPLAY_PARTS_SQL,
     "parse_quote_lines": PARSE_QUOTE_LINES_SQL,

@@ -312,6 +312,11 @@ def _loaded_store(spark: SparkSession, folder: str, store_path: str | None) -> b
     return store
 
 
+def upsert_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What upserting the computed titled bars would do to each key of the stored table."""
+    return bar_store.upsert_changes(table(spark, folder, "bar_store"), titled_bars(spark, folder))
+
+
 def upsert_bars(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """The bar table after upserting the freshly computed titled bars."""
     store = _loaded_store(spark, folder, store_path)

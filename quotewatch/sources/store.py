@@ -124,3 +124,35 @@ def merge(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         fresh.select(*BAR_COLUMNS, F.lit(1).cast("bigint").alias("version"))
     )
     return merge_versions(raw)
+
+
+def upsert_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """What upserting ``fresh`` into ``stored`` does to each key.
+
+    ``action`` is ``insert`` (new key), ``update`` (measures change),
+    ``same`` (measures equal) or ``keep`` (key not in ``fresh``), with the
+    stored and fresh close and volume beside it.  One full outer join on the
+    key; both sides hold one row per key.
+    """
+    s = merge_versions(stored.select(*BAR_COLUMNS, F.lit(0).cast("bigint").alias("version"))).select(
+        *BAR_KEY, *[F.col(m).alias(f"s_{m}") for m in MEASURES], F.lit(True).alias("s_here")
+    )
+    f = fresh.select(*BAR_KEY, *[F.col(m).alias(f"f_{m}") for m in MEASURES], F.lit(True).alias("f_here"))
+    j = s.join(f, BAR_KEY, "full_outer")
+    same = F.lit(True)
+    for m in MEASURES:
+        same = same & F.col(f"s_{m}").eqNullSafe(F.col(f"f_{m}"))
+    action = (
+        F.when(F.col("s_here").isNull(), F.lit("insert"))
+        .when(F.col("f_here").isNull(), F.lit("keep"))
+        .when(same, F.lit("same"))
+        .otherwise(F.lit("update"))
+    )
+    return j.select(
+        *BAR_KEY,
+        action.alias("action"),
+        F.col("s_close").alias("stored_close"),
+        F.col("f_close").alias("fresh_close"),
+        F.col("s_volume").alias("stored_volume"),
+        F.col("f_volume").alias("fresh_volume"),
+    )

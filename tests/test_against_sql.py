@@ -72,3 +72,13 @@ def test_reports(spark, data_root):
     assert lines.count() == spark.read.parquet(f"{folder}/bar_store.parquet").dropDuplicates(
         ["window_start", "stock_id"]).count()
     assert all(" \t " in r.line and "volume==" in r.line for r in top)
+
+
+def test_upsert_changes_cover_every_key_of_the_upserted_table(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    changes = jobs.upsert_changes(spark, folder)
+    merged = jobs.upsert_bars(spark, folder)
+    assert changes.count() == merged.count()
+    keys = ["window_start", "stock_id"]
+    inserted = changes.filter("action = 'insert'").select(*keys)
+    assert inserted.join(merged.filter("title IS NULL OR title IS NOT NULL"), keys).count() == inserted.count()
