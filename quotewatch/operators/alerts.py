@@ -55,13 +55,12 @@ def tapped_quotes(messages: DataFrame, keep: list[str], value: str = "msg_value"
     def g(i: int) -> Column:
         return _group(v, QUOTE_PATTERN, i)
 
-    local = F.try_to_timestamp(
-        F.concat_ws(" ", g(5), g(1), g(2), g(3)), F.lit("yyyy MMM dd HH:mm:ss")
-    )
+    # The zone written in the text (UTC for the tap) is part of the parse.
+    when = F.try_to_timestamp(F.concat_ws(" ", g(5), g(1), g(2), g(3), g(4)), F.lit("yyyy MMM dd HH:mm:ss VV"))
     prices = ["open", "high", "low", "close", "adjusted_close"]
     return messages.filter(v.rlike(QUOTE_PATTERN)).select(
         *keep,
-        F.to_utc_timestamp(local, g(4)).alias("date"),
+        when.alias("date"),
         *[_nullable(g(6 + i)).try_cast("double").alias(p) for i, p in enumerate(prices)],
         _nullable(g(11)).try_cast("bigint").alias("volume"),
         g(12).alias("stock_id"),

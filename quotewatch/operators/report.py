@@ -17,8 +17,12 @@ REPORT_ROWS = 50
 
 
 def with_periods(bars: DataFrame, days: int = BAR_DAYS) -> DataFrame:
-    """Add ``period_from`` (UTC date of the window start) and ``period_to``."""
-    start = F.to_date(F.timestamp_millis(F.col("window_start")))
+    """Add ``period_from`` (UTC date of the window start) and ``period_to``.
+
+    The date comes from the epoch count, so it does not depend on the
+    session time zone.
+    """
+    start = F.date_from_unix_date(F.floor(F.col("window_start") / F.lit(86_400_000)).cast("int"))
     return bars.withColumn("period_from", start).withColumn("period_to", F.date_add(start, days))
 
 

@@ -183,3 +183,25 @@ def test_double_text_matches_shortest_round_trip(spark):
     for v, t in zip(values, got):
         assert float(t) == v
         assert t == _java_text(v), (v, t)
+
+
+def test_texts_do_not_depend_on_the_session_time_zone(spark):
+    from quotewatch.operators.report import with_periods
+
+    df = spark.createDataFrame([(1604208600000000, 1578528000000)], "us long, window_start long").select(
+        F.timestamp_micros("us").alias("date"), "window_start"
+    )
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = with_periods(df).select(quote_date_text_col(), "period_from").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
+    assert row[0] == "Sun Nov 01 05:30:00 UTC 2020"
+    assert str(row.period_from) == "2020-01-09"
+
+
+def quote_date_text_col():
+    from quotewatch.functions.text import quote_date_text
+
+    return quote_date_text("date").alias("t")
