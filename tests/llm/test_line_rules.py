@@ -42,7 +42,8 @@ def test_boilerplate_goes_and_copies_stay(spark):
     banner = "Subscribe to our 24 newsletters  " + " ".join(f"b{k}".translate(letters) for k in range(80))
     rows = [(i, f"{own(i)}\n{banner.replace('24', str(i))}\n{own(i + 1000)}", "s") for i in range(30)]
     rows += [(100, f"{banner}\nfew words left here", "s")]
-    rows += [(200 + i, f"{own(7777)}\n{own(8888)} {own(i)[:9]}\n{own(9999)}\n{own(6666)}\n{own(5555)}", "s") for i in range(40)]
+    copied = [own(k) for k in range(5000, 5008)]
+    rows += [(200 + i, "\n".join(x + f" {own(i)[:9]}" * (k == i % 8) for k, x in enumerate(copied)), "s") for i in range(40)]
     rows += [(300 + i, rows[0][1] if i == 0 else own(4444), "t") for i in range(30)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").selectExpr("*", "0L AS n_chars", "'x' AS lines")
     found = {r.doc_id: r for r in judged(docs, Limits(line_docs=20)).collect()}
