@@ -12,7 +12,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import run_folder
 from .words import squeezed
 
 
@@ -33,26 +32,12 @@ def exact_groups(docs: DataFrame, digest: Callable[[Column], Column] = F.md5) ->
     ).withColumn("digest", digest(F.col("letters")))
     first = F.min(F.struct((-F.col("n_chars")).alias("longest"), F.col("doc_id").isNull().alias("no_id"), "doc_id"))
     texts = rows.groupBy("digest", "letters").agg(first.alias("first"), F.count("*").alias("group_size"))
-    found = texts.groupBy("digest").agg(
-        F.min("first").alias("first"), F.sum("group_size").alias("group_size"), F.count("*").alias("n_texts")
-    )
-    spark = docs.sparkSession
-    folder = run_folder(spark, "exact-groups")
-    found.write.parquet(folder)
-    found = spark.read.parquet(folder)
-
-    plain = rows.select("doc_id", "n_chars", "digest", F.sha2("letters", 256).alias("text_sha256"))
-    result = _marked(plain.join(found.filter("n_texts = 1"), "digest"))
-    collided = found.filter("n_texts > 1").select("digest")
-    if not collided.isEmpty():
-        apart = rows.join(collided, "digest", "left_semi").withColumn("text_sha256", F.sha2("letters", 256))
-        result = result.unionByName(_marked(apart.join(texts, ["digest", "letters"])))
-    return result
-
-
-def _marked(rows: DataFrame) -> DataFrame:
+    sha256 = F.sha2("letters", 256).alias("text_sha256")
+    # Members find their text by both hashes, so texts that share the first stay apart.
+    members = rows.select("doc_id", "n_chars", "digest", sha256)
+    found = members.join(texts.select("digest", sha256, "first", "group_size"), ["digest", "text_sha256"])
     keep = F.col("first.doc_id")
-    return rows.select(
+    return found.select(
         "doc_id",
         keep.alias("keep_id"),
         "group_size",
