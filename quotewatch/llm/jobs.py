@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table
-from . import exact_copies, harmonic_packing, languages, line_rules, source_mix, token_counts
+from . import exact_copies, harmonic_packing, languages, line_rules, site_tree, source_mix, token_counts
 
 
 def _tokenizer(name: str) -> str:
@@ -48,3 +48,8 @@ def source_shares(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of each document."""
     return token_counts.token_counts(table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return site_tree.main_text(table(spark, folder, "pages"))

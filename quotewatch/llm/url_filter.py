@@ -34,22 +34,29 @@ def path_of(url: Column) -> Column:
 
 
 def grams(host: Column, path: Column) -> Column:
-    """The buckets of a URL's character n-grams."""
-    parts = []
-    for part, text in enumerate((host, path)):
-        text = F.concat(F.lit("^"), text, F.lit("$"))
-        for size in SIZES:
-            starts = F.when(F.length(text) >= size, F.sequence(F.lit(1), F.length(text) - (size - 1))).otherwise(F.array().cast("array<int>"))
-            parts.append(F.transform(starts, lambda i, t=text, p=part, k=size: F.pmod(F.xxhash64(F.lit(p), F.substring(t, i, F.lit(k))), F.lit(BUCKETS)).cast("int")))
-    return F.array_distinct(F.concat(*parts))
+    """The buckets of a URL's character n-grams, those of the host apart from those of the path."""
+    return F.array_distinct(F.concat(*[_grams(kind, text, size) for kind, text in (("host", host), ("path", path)) for size in SIZES]))
+
+
+def _grams(kind: str, text: Column, size: int) -> Column:
+    text = F.concat(F.lit("^"), text, F.lit("$"))
+    last = F.length(text) - (size - 1)
+    starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+    bucket = lambda i: F.pmod(F.xxhash64(F.lit(kind), F.substring(text, i, F.lit(size))), F.lit(BUCKETS)).cast("int")
+    return F.transform(starts, bucket)
 
 
 def _chance(buckets: Column, weights: Sequence[float]) -> Column:
     """The probability that a URL is to be blocked; the last weight is the intercept."""
-    table = F.lit(list(map(float, weights)))
+    # One text that Spark turns into an array once, where thousands of literals would slow planning.
+    table = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
     total = F.aggregate(buckets, F.lit(0.0), lambda total, b: total + F.get(table, b))
     # URLs of any length have features of the same size altogether.
-    return 1 / (1 + F.exp(-total / F.sqrt(F.size(buckets).cast("double")) - weights[-1]))
+    return 1 / (1 + F.exp(-total / _scale(buckets) - weights[-1]))
+
+
+def _scale(buckets: Column) -> Column:
+    return F.sqrt(F.greatest(F.size(buckets), F.lit(1)).cast("double"))
 
 
 def learn(labelled: DataFrame, rounds: int = 30, rate: float = 40.0, decay: float = 0.0005) -> list[float]:
@@ -63,20 +70,19 @@ def learn(labelled: DataFrame, rounds: int = 30, rate: float = 40.0, decay: floa
     weights = [0.0] * (BUCKETS + 1)
     for _ in range(rounds if n else 0):
         wrong = rows.select((F.col("blocked") - _chance(F.col("buckets"), weights)).alias("error"), "buckets")
-        size = F.sqrt(F.size("buckets").cast("double"))
-        each = wrong.select(F.explode("buckets").alias("bucket"), (F.col("error") / size).alias("error"))
+        each = wrong.select(F.explode("buckets").alias("bucket"), (F.col("error") / _scale(F.col("buckets"))).alias("error"))
         each = each.unionAll(wrong.select(F.lit(BUCKETS), "error"))
         steps = dict(each.groupBy("bucket").agg(F.sum("error")).collect())
         weights = [w * (1 - decay) + rate * steps.get(b, 0.0) / n for b, w in enumerate(weights)]
     return weights
 
 
-def judge(pages: DataFrame, rules: Sequence[Rule], weights: Sequence[float]) -> DataFrame:
+def judge(pages: DataFrame, rules: Sequence[Rule], weights: Sequence[float], sure: float = 0.8) -> DataFrame:
     """``page_id, host, path, rule, verdict, score`` for each row of ``pages`` (page_id, url).
 
     Of the ``rules`` that fit, the longest decides; ``rules`` is a short list,
-    tried on each URL.  Otherwise the model blocks a URL if that is likelier
-    than not.  A null URL, or one without ``://``, has an empty host and path.
+    tried on each URL.  Otherwise the model blocks a URL that it holds for unwanted
+    with a probability (``score``) above ``sure``.  A null URL, or one without ``://``, has an empty host and path.
     Repeated rows are judged alike, and other columns aren't read.
     """
     rows = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
@@ -91,5 +97,5 @@ def judge(pages: DataFrame, rules: Sequence[Rule], weights: Sequence[float]) ->
     # A generator keeps the n-grams computed once.
     rows = rows.select("*", best.alias("best"), F.explode(F.array(grams(F.col("host"), F.col("path")))).alias("buckets"))
     rows = rows.withColumn("score", _chance(F.col("buckets"), weights))
-    learned = F.when(F.col("score") > 0.5, "block").otherwise("allow")
+    learned = F.when(F.col("score") > sure, "block").otherwise("allow")
     return rows.select("page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", learned).alias("verdict"), "score")
