@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table
-from . import exact_copies, harmonic_packing, languages, line_rules, site_tree, source_mix, token_counts
+from . import (
+    exact_copies,
+    harmonic_packing,
+    languages,
+    line_rules,
+    repeated_passages,
+    similar_documents,
+    site_tree,
+    source_mix,
+    token_counts,
+)
 
 
 def _tokenizer(name: str) -> str:
@@ -53,3 +63,13 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return site_tree.main_text(table(spark, folder, "pages"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one has."""
+    return repeated_passages.without_repeats(table(spark, folder, "documents")).drop("kept_text")
+
+
+def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of similar documents that each document belongs to."""
+    return similar_documents.similar_documents(table(spark, folder, "documents"))

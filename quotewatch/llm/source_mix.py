@@ -53,7 +53,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most:
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0, seed: int = 7, importance: Column | None = None) -> DataFrame:
     """How many words the mix takes from each row of ``docs`` (doc_id, text, source).
 
-    Returns ``doc_id, size, source_size, target, taken``, where sizes are in
+    Returns ``doc_id, size, source_size, target, taken, text_hash``, where sizes are in
     words and ``taken`` counts repeats: 2.5 times the size stands for two whole
     copies and the first half of a third.  Only the last document drawn from a
     source is taken in part.  ``importance`` (above 0, 1 by default) makes
@@ -63,7 +63,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0
     """
     spark = docs.sparkSession
     size = F.size(words(F.col("text"))).cast("bigint")
-    sized = docs.select("doc_id", "source", size.alias("size"), (F.lit(1.0) if importance is None else importance).cast("double").alias("weight"))
+    sized = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", size.alias("size"), (F.lit(1.0) if importance is None else importance).cast("double").alias("weight"))
     folder = run_folder(spark, "mix")
     sized.write.parquet(f"{folder}/sizes")
     sized = spark.read.parquet(f"{folder}/sizes")
@@ -75,11 +75,11 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0
     copies = F.when(F.col("weighted") > 0, F.least(F.lit(float(most)), F.col("target") * F.col("weight") / F.col("weighted"))).otherwise(0.0)
     rows = rows.withColumn("copies", copies).withColumn("certain", F.floor("copies"))
     chance = F.greatest(F.col("copies") - F.col("certain"), F.lit(1e-12))
-    draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     odds = (draw / (1 - draw)) / (chance / (1 - chance))
     drawable = F.col("certain") < F.lit(most)
     rows = rows.withColumn("rank", F.when(drawable, odds / (1 + odds)))
-    rows.select("doc_id", "source", "size", "source_size", "target", "certain", "rank").write.parquet(f"{folder}/ranked")
+    rows.select("doc_id", "text_hash", "source", "size", "source_size", "target", "certain", "rank").write.parquet(f"{folder}/ranked")
     rows = spark.read.parquet(f"{folder}/ranked")
 
     wanted = rows.groupBy("source").agg((F.round(F.first("target")) - F.sum(F.col("size") * F.col("certain"))).alias("wanted"))
@@ -90,15 +90,15 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0
         rows = rows.withColumn("part", F.when(F.col("rank").isNull(), PARTS).otherwise(F.least(part, F.lit(PARTS - 1))))
         last = _last_parts(rows)
         rows = _by_source(rows, last)
-        inside = F.col("part") == F.col("last")
+        inside = F.coalesce(F.col("part") == F.col("last"), F.lit(False))
         taken = F.when((F.col("part") < F.col("last")) & F.col("rank").isNotNull(), F.col("size").cast("double")).otherwise(0.0)
         done.append(rows.filter(~inside).withColumn("extra", taken))
         rows = rows.filter(inside).withColumn("wanted", F.col("wanted") - F.col("before"))
         rows = rows.withColumn("low", F.col("low") + F.col("part") / float(PARTS**level)).drop("part", "last", "before")
-    order = Window.partitionBy("source").orderBy("rank", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("source").orderBy("rank", "doc_id", "text_hash").rowsBetween(Window.unboundedPreceding, -1)
     room = F.col("wanted") - F.coalesce(F.sum("size").over(order), F.lit(0))
     done.append(rows.withColumn("extra", F.greatest(F.lit(0.0), F.least(F.col("size").cast("double"), room))))
-    columns = ["doc_id", "size", "source_size", "target", (F.col("size") * F.col("certain") + F.col("extra")).cast("bigint").alias("taken")]
+    columns = ["doc_id", "size", "source_size", "target", (F.col("size") * F.col("certain") + F.col("extra")).cast("bigint").alias("taken"), "text_hash"]
     return done[0].select(columns).unionAll(done[1].select(columns)).unionAll(done[2].select(columns))
 
 

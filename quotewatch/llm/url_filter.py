@@ -65,7 +65,7 @@ def learn(labelled: DataFrame, rounds: int = 30, rate: float = 40.0, decay: floa
     An empty table gives weights of 0, which allow every URL.
     """
     rows = labelled.filter("url IS NOT NULL AND blocked IS NOT NULL")
-    rows = rows.select(F.col("blocked").cast("double").alias("blocked"), grams(host_of(F.col("url")), path_of(F.col("url"))).alias("buckets"))
+    rows = rows.select(F.col("blocked").cast("double").alias("blocked"), grams(host_of(F.col("url")), path_of(F.col("url"))).alias("buckets")).persist()
     n = rows.count()
     weights = [0.0] * (BUCKETS + 1)
     for _ in range(rounds if n else 0):
@@ -74,6 +74,7 @@ def learn(labelled: DataFrame, rounds: int = 30, rate: float = 40.0, decay: floa
         each = each.unionAll(wrong.select(F.lit(BUCKETS), "error"))
         steps = dict(each.groupBy("bucket").agg(F.sum("error")).collect())
         weights = [w * (1 - decay) + rate * steps.get(b, 0.0) / n for b, w in enumerate(weights)]
+    rows.unpersist()
     return weights
 
 

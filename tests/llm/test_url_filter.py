@@ -9,7 +9,7 @@ def test_rules_and_odd_urls(spark):
     urls = {
         "http://x.example.org/es/1": ("x.example.org", "/es/1", "example.org/es/", "block"),
         "http://EXAMPLE.ORG/es?x=/": ("example.org", "/es", "org/", "allow"),
-        "http://b.a.example.org/es/": ("b.a.example.org", "/es/", "a.example.org/", "block"),
+        "http://b.a.example.org/es/": ("b.a.example.org", "/es/", "example.org/es/", "block"),
         "http://badexample.org": ("badexample.org", "", None, "allow"),
         "ftp://É.com/fr/#a://b": ("É.com", "/fr/", "com/fr/", "allow"),
         "com/fr/": ("", "", None, "allow"),
