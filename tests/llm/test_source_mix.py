@@ -56,5 +56,7 @@ def test_importance_makes_documents_likelier(small_docs):
     from pyspark.sql import functions as F
 
     found = mix(small_docs, importance=F.when(F.col("doc_id") % 2 == 0, 4.0).otherwise(1.0)).collect()
+    # Of a source at its limit, every document is taken as often as can be.
+    found = [r for r in found if r.target < r.source_size]
     share = [sum(r.taken for r in found if r.doc_id % 2 == k) / sum(r.size for r in found if r.doc_id % 2 == k) for k in (0, 1)]
     assert share[0] > 1.5 * share[1]
