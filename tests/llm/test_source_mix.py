@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotewatch.llm.source_mix import mix, source_targets
 
@@ -52,11 +53,9 @@ def test_mix_meets_targets(request, docs):
         assert abs(taken[key] - goal) <= 2
 
 
-def test_importance_makes_documents_likelier(small_docs):
-    from pyspark.sql import functions as F
-
-    found = mix(small_docs, importance=F.when(F.col("doc_id") % 2 == 0, 4.0).otherwise(1.0)).collect()
+def test_importance_makes_documents_likelier(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    found = mix(docs, importance=F.when(F.col("doc_id") % 2 == 0, 4.0).otherwise(1.0)).collect()
     # Of a source at its limit, every document is taken as often as can be.
-    found = [r for r in found if r.target < r.source_size]
-    share = [sum(r.taken for r in found if r.doc_id % 2 == k) / sum(r.size for r in found if r.doc_id % 2 == k) for k in (0, 1)]
-    assert share[0] > 1.5 * share[1]
+    times = [[r.taken / r.size for r in found if r.doc_id % 2 == k and r.target < r.source_size] for k in (0, 1)]
+    assert sum(times[0]) / len(times[0]) > 2 * sum(times[1]) / len(times[1])
