@@ -55,7 +55,7 @@ def test_mix_meets_targets(request, docs):
 
 def test_importance_makes_documents_likelier(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
-    found = mix(docs, importance=F.when(F.col("doc_id") % 2 == 0, 4.0).otherwise(1.0)).collect()
-    # Of a source at its limit, every document is taken as often as can be.
-    times = [[r.taken / r.size for r in found if r.doc_id % 2 == k and r.target < r.source_size] for k in (0, 1)]
+    found = mix(docs, importance=F.when(F.col("doc_id") % 40 < 20, 4.0).otherwise(1.0)).collect()
+    # Sources hold every 20th document.  Of a source at its limit, every document is taken as often as can be.
+    times = [[r.taken / r.size for r in found if r.doc_id % 40 // 20 == k and r.target < r.source_size] for k in (0, 1)]
     assert sum(times[0]) / len(times[0]) > 2 * sum(times[1]) / len(times[1])
