@@ -36,16 +36,18 @@ def alert_results(messages: DataFrame, keep: list[str], value: str = "msg_value"
     def g(i: int) -> Column:
         return _group(v, RESULT_PATTERN, i)
 
-    return messages.filter(v.rlike(RESULT_PATTERN)).select(
+    typed = messages.filter(v.rlike(RESULT_PATTERN)).select(
         *keep,
-        g(1).cast("bigint").alias("window_start"),
-        g(2).cast("bigint").alias("window_end"),
+        g(1).try_cast("bigint").alias("window_start"),
+        g(2).try_cast("bigint").alias("window_end"),
         g(3).alias("stock_id"),
         _nullable(g(4)).alias("title"),
         _nullable(g(5)).try_cast("double").alias("min_low"),
         _nullable(g(6)).try_cast("double").alias("max_high"),
         _nullable(g(7)).try_cast("double").alias("fluctuation"),
     )
+    # A bound that doesn't fit is a malformed text.
+    return typed.filter("window_start IS NOT NULL AND window_end IS NOT NULL")
 
 
 def tapped_quotes(messages: DataFrame, keep: list[str], value: str = "msg_value") -> DataFrame:

@@ -18,7 +18,7 @@ from .. import session
 from ..operators.ordering import with_position
 
 
-def read_lines(spark: SparkSession, path: str, skip_unreadable: bool = True, name_only: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, skip_unreadable: bool = False, name_only: bool = False) -> DataFrame:
     """``file, line_no, line`` for every line of every file under ``path`` (sub-folders included)."""
     session.use_utc(spark)
     reader = (

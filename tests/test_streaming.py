@@ -151,3 +151,32 @@ def test_replay_drops_quotes_of_windows_closed_two_files_earlier(spark, tmp_path
     assert got[(start("2020-03-01"), "AAA")].title == "Alpha"
     assert (start("2020-06-01"), "AAA") in got
     assert len(got) == 3
+
+
+def test_old_quotes_and_any_window_length_match_the_batch(spark, tmp_path):
+    """Quotes made up for the test, one of them of 1905."""
+    import datetime as dt
+
+    from quotewatch.operators import ranges
+    from quotewatch.streaming import pipeline
+
+    days = [dt.datetime(1905, 3, 1), dt.datetime(1920, 5, 1), dt.datetime(2020, 1, 3), dt.datetime(2020, 1, 9)]
+    rows = [(d, 1.0 + i, 9.0, "ABC", i) for i, d in enumerate(days)]
+    quotes = spark.createDataFrame(rows, "date timestamp, low double, high double, stock_id string, seq bigint")
+    quotes.write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(quotes.schema).parquet(str(tmp_path / "in"))
+    timed = pipeline.closed_anomalies(stream, days=9, percent=0)
+    query = timed.writeStream.format("memory").queryName("old_quotes").outputMode("complete").trigger(availableNow=True)
+    found = query.option("checkpointLocation", str(tmp_path / "c")).start()
+    found.awaitTermination(120)
+    streamed = {(r.window_start, r.min_low) for r in spark.table("old_quotes").collect()}
+    batch = ranges.price_ranges(quotes, 9)
+    assert streamed == {(r.window_start, r.min_low) for r in batch.collect()} and len(streamed) >= 3
+
+
+def test_results_with_bounds_that_do_not_fit_are_left_out(spark):
+    from quotewatch.operators.alerts import alert_results
+
+    texts = ["Result(99999999999999999999,1,ABC,null,1.0,2.0,0.5)", "Result(0,604800000,ABC,null,1.0,2.0,0.5)"]
+    rows = spark.createDataFrame([(t,) for t in texts], "msg_value string")
+    assert [r.window_end for r in alert_results(rows, []).collect()] == [604800000]
