@@ -1,16 +1,13 @@
 """Which delivered quotes arrive too late for their window.
 
 A stream with a one-day allowance closes a window once the greatest event
-time seen so far, minus one day, reaches the window's end.  For a quote
-delivered at position ``seq``, ``M`` is the greatest date among quotes
-delivered before it; the quote is late for a window length when its window
-ends at or before ``M - 1 day``.
-
-``M`` is an exclusive running maximum in delivery order.  It is computed
-without gathering the rows: they are range-partitioned on ``seq`` (and
-checkpointed, so every use sees the same split); each partition's maximum is
-carried forward through a table with one row per partition, and a running
-maximum inside each partition does the rest.
+time seen so far, minus one day, reaches the window's end.  So a quote is late
+exactly when a quote with a smaller ``seq`` is dated a day or more after the
+end of its window.
+
+One aggregate finds the smallest ``seq`` per day.  From it comes, per window
+end, the delivery position that closes the window: a table with a row per
+window, whatever the number of quotes, which each quote looks up.
 """
 
 from __future__ import annotations
@@ -20,34 +17,31 @@ from pyspark.sql import functions as F
 
 from ..functions.windows import window_end_ms, window_start_ms
 from ..schemas import DAY_MS
-from .ordering import range_tagged
-
 
-def max_before(df: DataFrame, order: str, value: str, name: str, partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the greatest ``value`` among rows with a smaller ``order``."""
-    tagged = range_tagged(df, [order], partitions)
-    part_max = tagged.groupBy("__pid").agg(F.max(value).alias("__pmax"))
-    earlier = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    carry = part_max.select("__pid", F.max("__pmax").over(earlier).alias("__carry"))
-    inside = Window.partitionBy("__pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = tagged.withColumn("__local", F.max(value).over(inside))
-    return local.join(F.broadcast(carry), "__pid").select(
-        *[F.col(c) for c in df.columns], F.greatest("__local", "__carry").alias(name)
-    )
 
+def closing_positions(quotes: DataFrame, days: int) -> DataFrame:
+    """``window_end, closed_by``: the smallest ``seq`` dated a day or more after each window's end.
 
-def late_for(days: int, date_col: str = "date", seen_col: str = "seen_max") -> F.Column:
-    """True when the quote's ``days``-day window ends at or before ``seen - 1 day``."""
-    end_ms = window_end_ms(window_start_ms(date_col, days), days)
-    limit_us = F.unix_micros(F.col(seen_col)) - F.lit(DAY_MS * 1000)
-    return F.coalesce(end_ms * 1000 <= limit_us, F.lit(False))
+    It has one row per window of ``days`` days that holds quotes or is closed by one.
+    """
+    day = F.floor(F.unix_millis("date") / F.lit(DAY_MS))
+    per_day = quotes.filter(F.col("date").isNotNull()).groupBy(day.alias("day")).agg(F.min("seq").alias("first"))
+    own = (F.floor(F.col("day") / days) + 1) * days
+    closed = F.floor((F.col("day") - 1) / days) * days
+    ends = per_day.select(F.explode(F.array(F.struct(own.alias("end"), F.lit(None).cast("bigint").alias("first")), F.struct(closed.alias("end"), F.col("first")))).alias("e"))
+    per_end = ends.groupBy("e.end").agg(F.min("e.first").alias("first"))
+    # A few thousand rows a century, so one task can order them.
+    later = Window.orderBy(F.desc("end")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_end.select((F.col("end") * DAY_MS).alias("window_end"), F.min("first").over(later).alias("closed_by"))
 
 
 def late_quotes(quotes: DataFrame, bar_days: int, range_days: int) -> DataFrame:
     """``seq, stock_id, date, late_bar, late_range`` for quotes late for either window."""
-    once = quotes.groupBy("seq").agg(F.any_value("stock_id").alias("stock_id"), F.any_value("date").alias("date"))
-    seen = max_before(once, "seq", "date", "seen_max")
-    flagged = seen.select(
-        "seq", "stock_id", "date", late_for(bar_days).alias("late_bar"), late_for(range_days).alias("late_range")
-    )
-    return flagged.filter(F.col("late_bar") | F.col("late_range"))
+    flagged = quotes.select("seq", "stock_id", "date")
+    for name, days in (("late_bar", bar_days), ("late_range", range_days)):
+        end = window_end_ms(window_start_ms("date", days), days)
+        closing = closing_positions(quotes, days).select(F.col("window_end").alias(f"{name}_end"), F.col("closed_by").alias(f"{name}_by"))
+        flagged = flagged.join(F.broadcast(closing), end == F.col(f"{name}_end"), "left")
+        flagged = flagged.withColumn(name, F.coalesce(F.col(f"{name}_by") < F.col("seq"), F.lit(False)))
+    found = flagged.filter(F.col("late_bar") | F.col("late_range"))
+    return found.select("seq", "stock_id", "date", "late_bar", "late_range").dropDuplicates(["seq"])

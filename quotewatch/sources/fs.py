@@ -6,6 +6,7 @@ stores, local), which plain ``os`` calls would not.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +26,18 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; false if it exists, so that one of several callers wins."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p.getParent())
+    try:
+        return bool(fs.createNewFile(p))
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if absent)."""
     fs, p = _fs(spark, path)

@@ -5,13 +5,18 @@ already stored, replaces close, low, high and volume while keeping the
 stored title (even a NULL one).  Volume is stored exactly as a 64-bit
 integer.
 
-Layout: a Parquet dataset partitioned by ``version``.  Each upsert appends
+Layout: a Parquet dataset in ``version=<n>`` folders.  Each upsert appends
 its rows as one new version; the table's content is, per key, the title of
 the key's earliest version and the measures of its latest.  So an upsert
 writes only its own rows (no read-modify-write of the table), re-applying a
 batch leaves the content unchanged, and a failed write never damages
-committed versions.  ``compact`` rewrites the merged content as a single
-new base version so reads stay one pass over current rows.
+committed versions.
+
+Several jobs may write at once: each claims its version number by creating a
+file that only one of them can create.  ``compact`` folds the committed
+versions into one.  Its rows remember which versions their title and measures
+came from, so a version with a lower number that commits later still takes its
+place in the order, and reading a folded version twice changes nothing.
 """
 
 from __future__ import annotations
@@ -23,8 +28,10 @@ from pyspark.sql import types as T
 from ..schemas import BAR, BAR_COLUMNS, BAR_KEY, MEASURES
 from . import fs
 
-STORED = T.StructType(BAR.fields + [T.StructField("version", T.LongType())])
-_BASE_MARK = "_base_version="
+#: The versions that a folded row's title and measures came from; null in rows of a plain upsert.
+ORIGIN = [T.StructField("title_from", T.LongType()), T.StructField("measures_from", T.LongType())]
+STORED = T.StructType(BAR.fields + ORIGIN + [T.StructField("version", T.LongType())])
+_FOLDED = "_folded="
 
 
 class BarStore:
@@ -48,70 +55,79 @@ class BarStore:
             int(n.split("=", 1)[1]) for n in fs.list_names(self.spark, self.path) if n.startswith("version=")
         )
 
-    def base_version(self, below: int | None = None) -> int:
-        """The newest compacted version (only those below ``below`` if given)."""
-        marks = [int(n[len(_BASE_MARK):]) for n in fs.list_names(self.spark, self.path) if n.startswith(_BASE_MARK)]
-        if below is not None:
-            marks = [m for m in marks if m < below]
-        return max(marks, default=0)
+    def live_versions(self) -> list[int]:
+        """Committed versions that no compaction has replaced."""
+        names = fs.list_names(self.spark, self.path)
+        runs = [n[len(_FOLDED):].split("-") for n in names if n.startswith(_FOLDED)]
+        folded = {v for first, last in runs for v in range(int(first), int(last) + 1)}
+        found = [int(n.split("=", 1)[1]) for n in names if n.startswith("version=")]
+        return sorted(v for v in found if v not in folded and self.committed(v))
 
-    def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
+    def committed(self, version: int) -> bool:
+        return fs.exists(self.spark, f"{self.path}/version={version}/_SUCCESS")
 
     # -- writes -----------------------------------------------------------
+    def claim(self) -> int:
+        """A version number that no other writer has or gets."""
+        v = max(self.versions(), default=-1) + 1
+        while not fs.create_new(self.spark, f"{self.path}/_claims/{v}"):
+            v += 1
+        return v
+
     def upsert(self, bars: DataFrame, version: int | None = None) -> int:
-        """Append ``bars`` (bar columns, unique keys) as a new version."""
+        """Append ``bars`` (bar columns, unique keys) as a new version, or as ``version`` if claimed before."""
         self.create_if_absent()
-        v = self.next_version() if version is None else int(version)
+        v = self.claim() if version is None else int(version)
         rows = bars.select(*[F.col(c).cast(BAR[c].dataType) for c in BAR_COLUMNS])
-        (
-            rows.write.mode("overwrite")
-            .parquet(f"{self.path}/version={v}")
-        )
+        rows.write.mode("overwrite").parquet(f"{self.path}/version={v}")
         return v
 
     def compact(self) -> int:
-        """Write the merged content as one new version and mark it the base."""
-        merged = self.read()
-        v = self.upsert(merged)
-        fs.mkdirs(self.spark, f"{self.path}/{_BASE_MARK}{v}")
-        return v
-
-    def upsert_compacted(self, bars: DataFrame, version: int) -> int:
-        """Upsert ``bars`` as ``version`` holding the whole merged table, then mark it the base.
-
-        Only versions below ``version`` are merged with ``bars``, so writing
-        the same batch again yields the same content.
-        """
+        """Fold the committed versions into a new one and mark them as replaced."""
         self.create_if_absent()
-        fresh = bars.select(*[F.col(c).cast(BAR[c].dataType) for c in BAR_COLUMNS], F.lit(version).cast("bigint").alias("version"))
-        raw = self.spark.read.schema(STORED).option("basePath", self.path).parquet(self.path)
-        start = self.base_version(below=version)
-        earlier = raw.filter((F.col("version") >= F.lit(start)) & (F.col("version") < F.lit(version)))
-        merged = merge_versions(earlier.unionByName(fresh))
-        merged.write.mode("overwrite").parquet(f"{self.path}/version={version}")
-        fs.mkdirs(self.spark, f"{self.path}/{_BASE_MARK}{version}")
-        return version
+        replaced = self.live_versions()
+        v = self.claim()
+        _folded(self._raw(replaced)).write.mode("overwrite").parquet(f"{self.path}/version={v}")
+        for first, last in _runs(replaced):
+            fs.mkdirs(self.spark, f"{self.path}/{_FOLDED}{first}-{last}")
+        return v
 
     # -- reads ------------------------------------------------------------
-    def _raw(self) -> DataFrame:
-        self.create_if_absent()
-        raw = self.spark.read.schema(STORED).option("basePath", self.path).parquet(self.path)
-        return raw.filter(F.col("version") >= F.lit(self.base_version()))
+    def _raw(self, versions: list[int]) -> DataFrame:
+        if not versions:
+            return self.spark.createDataFrame([], STORED)
+        paths = [f"{self.path}/version={v}" for v in versions]
+        return self.spark.read.schema(STORED).option("basePath", self.path).parquet(*paths)
 
     def read(self) -> DataFrame:
         """The table's content: one row per key."""
-        return merge_versions(self._raw())
+        return _folded(self._raw(self.live_versions())).select(*BAR_COLUMNS)
 
 
-def merge_versions(raw: DataFrame) -> DataFrame:
-    """Per key: title of the earliest version, measures of the latest."""
-    latest = F.max_by(F.struct(*[F.col(m) for m in MEASURES]), "version")
+def _runs(numbers: list[int]) -> list[tuple[int, int]]:
+    """Ascending ``numbers`` as (first, last) of each gapless run."""
+    firsts = [n for i, n in enumerate(numbers) if i == 0 or numbers[i - 1] != n - 1]
+    lasts = [n for i, n in enumerate(numbers) if i == len(numbers) - 1 or numbers[i + 1] != n + 1]
+    return list(zip(firsts, lasts))
+
+
+def _folded(raw: DataFrame) -> DataFrame:
+    """Per key: title of the earliest version and measures of the latest, with those versions."""
+    title_from = F.coalesce("title_from", "version")
+    measures_from = F.coalesce("measures_from", "version")
     merged = raw.groupBy(*BAR_KEY).agg(
-        F.min_by("title", "version").alias("title"),
-        latest.alias("m"),
+        F.min_by("title", title_from).alias("title"),
+        F.max_by(F.struct(*MEASURES), measures_from).alias("m"),
+        F.min(title_from).alias("title_from"),
+        F.max(measures_from).alias("measures_from"),
     )
-    return merged.select(*BAR_KEY, "title", *[F.col(f"m.{m}").alias(m) for m in MEASURES])
+    return merged.select(*BAR_KEY, "title", *[F.col(f"m.{m}").alias(m) for m in MEASURES], "title_from", "measures_from")
+
+
+def merge_versions(raw: DataFrame) -> DataFrame:
+    """Per key: title of the earliest version, measures of the latest."""
+    none = F.lit(None).cast("bigint")
+    return _folded(raw.withColumns({"title_from": none, "measures_from": none})).select(*BAR_COLUMNS)
 
 
 def merge(stored: DataFrame, fresh: DataFrame) -> DataFrame:

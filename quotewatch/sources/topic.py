@@ -7,7 +7,7 @@ files in one folder: each writer owns a ``writer=<name>`` sub-folder, every
 publish step writes a new ``step=<n>`` folder below it (written or moved in
 whole, so readers never see half a step), and a stream reading the topic
 picks up each step as it lands.  A subscriber that starts "at the
-latest" records the last step present at its first start and ignores
+latest" records each writer's last step at its first start and ignores
 everything up to it on every restart.
 """
 
@@ -55,6 +55,12 @@ class FileTopic:
     def next_step(self) -> int:
         return max(self.steps(), default=-1) + 1
 
+    def last_steps(self) -> dict[str, int]:
+        """The last step of each writer that has published."""
+        writers = [n.split("=", 1)[1] for n in fs.list_names(self.spark, self.path) if n.startswith("writer=")]
+        steps = {w: self.as_writer(w).steps() for w in writers}
+        return {w: found[-1] for w, found in steps.items() if found}
+
     def step_path(self, step: int) -> str:
         return f"{self.writer_path}/step={step}"
 
@@ -75,15 +81,17 @@ class FileTopic:
             reader = reader.schema(T.StructType(schema.fields + _PARTS.fields))
         return reader.parquet(self.path)
 
-    def read_stream(self, schema: T.StructType, after_step: int = -1, max_files_per_trigger: int | None = None) -> DataFrame:
-        """Messages of all writers as a stream; steps up to ``after_step`` are skipped."""
+    def read_stream(self, schema: T.StructType, after: dict[str, int] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+        """Messages of all writers as a stream, without each writer's steps up to the one in ``after``."""
         fs.mkdirs(self.spark, self.path)
         full = T.StructType(schema.fields + _PARTS.fields)
         reader = self.spark.readStream.schema(full).option("basePath", self.path)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         stream = reader.parquet(self.path)
-        return stream.filter(F.col("step") > F.lit(after_step))
+        for writer, step in (after or {}).items():
+            stream = stream.filter((F.col("writer") != writer) | (F.col("step") > step))
+        return stream
 
 
 class KafkaTopic:

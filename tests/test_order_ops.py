@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quotewatch.operators import halving
-from quotewatch.operators.lateness import late_quotes, max_before
+from quotewatch.operators.lateness import late_quotes
 from quotewatch.operators.ordering import with_position
 
 
@@ -65,7 +65,7 @@ def test_fold_matches_brute_force_on_hot_and_small_groups(spark):
         assert got[g] == brute_fold(values), g
 
 
-def test_max_before_and_late_quotes(spark):
+def test_late_quotes(spark):
     import datetime as dt
 
     rnd = random.Random(3)
@@ -76,11 +76,6 @@ def test_max_before_and_late_quotes(spark):
         rows.append((s, f"S{s % 7}", d))
     rows.append(rows[10])  # a re-delivery
     df = spark.createDataFrame(rows, "seq bigint, stock_id string, date timestamp")
-    got = {r.seq: r.m for r in max_before(df.dropDuplicates(["seq"]), "seq", "date", "m").collect()}
-    running = None
-    for s, _, d in sorted(set(rows)):
-        assert got[s] == running
-        running = d if running is None else max(running, d)
     late = {r.seq for r in late_quotes(df, 30, 7).collect()}
     expect = set()
     running = None
@@ -97,6 +92,12 @@ def test_max_before_and_late_quotes(spark):
     assert late == expect
 
 
+def test_runs_of_equal_closes_leave_one_element(spark):
+    df = spark.sql("SELECT transform(array(1, 1, 2, 1, 1, 1), c -> struct(float(c) AS close, 2L AS mult)) AS xs")
+    got = df.select(halving.merged_runs(F.col("xs")).alias("xs")).first().xs
+    assert [(e.close, e.mult) for e in got] == [(1.0, 4), (2.0, 2), (1.0, 6)]
+
+
 float32s = st.floats(width=32, allow_nan=False, allow_infinity=False, min_value=-1.0000000150474662e30, max_value=1.0000000150474662e30)
 values = st.one_of(float32s, st.sampled_from([0.0, -0.0, 1e-40, 3.5, 3.5000002, -7.25, 16777217.0]))
 

@@ -2,6 +2,8 @@
 
 import uuid
 
+from pyspark.sql import functions as F
+
 from quotewatch.sources.store import BarStore, merge
 
 COLS = "window_start bigint, stock_id string, title string, close double, low double, high double, volume bigint"
@@ -37,23 +39,40 @@ def test_compaction_keeps_content(spark, tmp_path):
     assert sorted(store.read().collect()) == before
 
 
-def test_compacting_upsert_equals_plain_upserts_and_repeats_cleanly(spark, tmp_path):
-    a = BarStore(spark, str(tmp_path / f"a-{uuid.uuid4().hex}"))
-    b = BarStore(spark, str(tmp_path / f"b-{uuid.uuid4().hex}"))
+def test_version_that_commits_after_a_compaction_keeps_its_place(spark, tmp_path):
+    plain = BarStore(spark, str(tmp_path / "a"))
+    folded = BarStore(spark, str(tmp_path / "b"))
     batches = [
         spark.createDataFrame([(0, "A", "t", 1.0, 1.0, 1.0, 1), (0, "B", None, 2.0, 2.0, 2.0, 2)], COLS),
-        spark.createDataFrame([(0, "A", "u", 3.0, 3.0, 3.0, 3)], COLS),
+        spark.createDataFrame([(0, "A", "u", 3.0, 3.0, 3.0, 3), (30, "A", "x", 3.0, 3.0, 3.0, 3)], COLS),
         spark.createDataFrame([(30, "A", "v", 4.0, 4.0, 4.0, 4), (0, "B", "w", 5.0, 5.0, 5.0, 5)], COLS),
     ]
-    for i, df in enumerate(batches):
-        a.upsert(df, version=i)
-        if i == 1:
-            b.upsert_compacted(df, version=i)
-            b.upsert_compacted(df, version=i)
-        else:
-            b.upsert(df, version=i)
-    assert sorted(a.read().collect()) == sorted(b.read().collect())
-    assert b.base_version() == 1
+    for df in batches:
+        plain.upsert(df)
+    claims = [folded.claim() for _ in batches]
+    folded.upsert(batches[0], claims[0])
+    folded.upsert(batches[2], claims[2])
+    last = folded.compact()
+    assert folded.live_versions() == [last]
+    folded.upsert(batches[1], claims[1])
+    assert sorted(plain.read().collect()) == sorted(folded.read().collect())
+    folded.compact()
+    assert sorted(plain.read().collect()) == sorted(folded.read().collect())
+
+
+def test_batch_upsert_beside_a_running_stream_keeps_both_writers_rows(spark, tmp_path):
+    from quotewatch.streaming.pipeline import bar_upsert_writer
+
+    side = spark.createDataFrame([("A", "Alpha")], "stock_id string, title string")
+    store = BarStore(spark, str(tmp_path / "bars"))
+    write = bar_upsert_writer(store, side, str(tmp_path / "checkpoint"))
+    bar = spark.createDataFrame([(0, "A", "t", 1.0, 1.0, 1.0, 1)], COLS).drop("title")
+    write(bar, 0)
+    store.upsert(spark.createDataFrame([(0, "JOB", "t", 1.0, 1.0, 1.0, 1)], COLS))
+    write(bar.withColumn("stock_id", F.lit("B")), 1)
+    write(bar.withColumn("stock_id", F.lit("B")), 1)
+    assert sorted(r.stock_id for r in store.read().collect()) == ["A", "B", "JOB"]
+    assert len(store.versions()) == 3
 
 
 def test_stream_writer_with_frequent_compaction(spark, tmp_path):
@@ -63,7 +82,8 @@ def test_stream_writer_with_frequent_compaction(spark, tmp_path):
     cols = "window_start bigint, stock_id string, close double, low double, high double, volume bigint"
     plain = BarStore(spark, str(tmp_path / f"p-{uuid.uuid4().hex}"))
     packed = BarStore(spark, str(tmp_path / f"c-{uuid.uuid4().hex}"))
-    w_plain, w_packed = bar_upsert_writer(plain, side, compact_every=0), bar_upsert_writer(packed, side, compact_every=2)
+    w_plain = bar_upsert_writer(plain, side, str(tmp_path / "p-checkpoint"), compact_every=0)
+    w_packed = bar_upsert_writer(packed, side, str(tmp_path / "c-checkpoint"), compact_every=2)
     for i in range(5):
         batch = spark.createDataFrame([(0, "A", float(i), 0.0, 9.0, i), (i * 30, "B", 1.0, 1.0, 1.0, 1)], cols)
         w_plain(batch, i)
@@ -71,4 +91,4 @@ def test_stream_writer_with_frequent_compaction(spark, tmp_path):
         if i == 3:
             w_packed(batch, i)  # a batch applied again after a restart
     assert sorted(plain.read().collect()) == sorted(packed.read().collect())
-    assert packed.base_version() == 3
+    assert len(packed.live_versions()) == 2

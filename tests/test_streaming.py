@@ -180,3 +180,56 @@ def test_results_with_bounds_that_do_not_fit_are_left_out(spark):
     texts = ["Result(99999999999999999999,1,ABC,null,1.0,2.0,0.5)", "Result(0,604800000,ABC,null,1.0,2.0,0.5)"]
     rows = spark.createDataFrame([(t,) for t in texts], "msg_value string")
     assert [r.window_end for r in alert_results(rows, []).collect()] == [604800000]
+
+
+def test_new_checkpoint_appends_to_the_alert_topic(spark, tmp_path):
+    from quotewatch.sources.topic import FileTopic
+    from quotewatch.streaming.pipeline import text_writer
+
+    topic = FileTopic(spark, str(tmp_path / "alerts"), writer="tap")
+    rows = [spark.createDataFrame([(t,)], "text string") for t in ("one", "two", "three")]
+    first = text_writer(topic, str(tmp_path / "first"))
+    first(rows[0], 0)
+    first(rows[1], 1)
+    text_writer(topic, str(tmp_path / "first"))(rows[1], 1)  # the batch again, after a restart
+    text_writer(topic, str(tmp_path / "second"))(rows[2], 0)
+    assert sorted(r.msg_value for r in topic.read().collect()) == ["one", "three", "two"]
+
+
+def test_subscription_starts_at_the_end_of_each_writer(spark, tmp_path):
+    from quotewatch.sources.topic import FileTopic
+
+    tap = FileTopic(spark, str(tmp_path / "topic"), writer="tap")
+    alerts = tap.as_writer("alerts")
+
+    def send(topic, text):
+        topic.publish(spark.createDataFrame([(0, 0, None, text)], stream.MESSAGE_IN))
+
+    for n in range(3):
+        send(tap, f"old tap {n}")
+    send(alerts, "old alert")
+    sink = str(tmp_path / "sink")
+    for text in ("first", "second"):
+        q = stream.subscribe(spark, tap, sink, str(tmp_path / "checkpoint"), stream.MESSAGE_IN)
+        try:
+            send(alerts, f"{text} alert")
+            send(tap, f"{text} tap")
+            q.processAllAvailable()
+        finally:
+            q.stop()
+    got = sorted(r.msg_value for r in spark.read.parquet(sink).collect())
+    assert got == ["first alert", "first tap", "second alert", "second tap"]
+
+
+def test_late_quotes_and_bars_hold_every_quote_once(spark, tmp_path):
+    """Quotes made up for the test; every tenth is dated a year before the others."""
+    start = dt.datetime(2020, 1, 1)
+    rows = [(start + dt.timedelta(days=n - 365 * (n % 10 == 9)), 1.0, 1.0, 1.0, 1.0, 1.0, 1, "ABC", n) for n in range(200)]
+    cols = "date timestamp, open double, high double, low double, close double, adjusted_close double, volume bigint, stock_id string, seq bigint"
+    spark.createDataFrame(rows, cols).write.parquet(str(tmp_path / "quotes.parquet"))
+    spark.createDataFrame([(0, "Traded,Symbol,Name")], "line_no bigint, line string").write.parquet(str(tmp_path / "symbol_lines.parquet"))
+    bars, late = stream._split_bars(spark, str(tmp_path), steps=5)
+    found = {r.seq for r in late.collect()}
+    # The first step has no earlier batch, so nothing of it is late.
+    assert {n for n in range(60, 200) if n % 10 == 9} <= found <= {n for n in range(200) if n % 10 == 9}
+    assert bars.agg(F.sum("volume")).first()[0] == 200 - len(found)
