@@ -12,15 +12,17 @@ import json
 import os
 import re
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 
-#: Words remembered by a process, and the longest word worth remembering.
-REMEMBERED = 400_000
+#: Words remembered by a process (some 200 bytes each), and the longest word worth remembering.
+REMEMBERED = 1_000_000
 LONGEST = 200
 
 _UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= \S)")
+_MARKED = re.compile(r"([A-Za-z]+)([.,;:!?]+)")
 
 
 class _Words(dict):
@@ -39,6 +41,33 @@ class _Words(dict):
         return ids
 
 
+class _PlainWords(_Words):
+    """Words of a tokenizer that ignores case and takes letters apart from marks.
+
+    A word of ASCII letters is then one piece, which the tokenizer's model
+    encodes without the steps before it.
+    """
+
+    def __init__(self, model):
+        super().__init__(model, "")
+        self.tokenize = model.model.tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        if len(word) > LONGEST or not word.isascii():
+            return super().__missing__(word)
+        if word.isalpha():
+            ids = [token.id for token in self.tokenize(word.lower())]
+            found = pack(f"<{len(ids)}I", *ids)
+        elif marked := _MARKED.fullmatch(word):
+            found = self[marked[1]] + self[marked[2]]
+        else:
+            return super().__missing__(word)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = found
+        return found
+
+
 class TextEncoder:
     """Encodes texts as the tokenizer file at ``path`` does, without added special tokens."""
 
@@ -54,8 +83,9 @@ class TextEncoder:
 
         self.model = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
-            self.cut = _cut(json.load(file))
-        self.first = _Words(self.model, "")
+            settings = json.load(file)
+        self.cut = _cut(settings)
+        self.first = _PlainWords(self.model) if self.cut == "at spaces" and _plain(settings) else _Words(self.model, "")
         self.later = _Words(self.model, " ")
 
     def encode(self, text: str | None) -> bytes:
@@ -65,7 +95,7 @@ class TextEncoder:
         if self.pieces:
             return np.array(self.model.encode(text), "<u4").tobytes()
         if self.cut == "at spaces":
-            return b"".join(map(self.first.__getitem__, text.split(" ")))
+            return b"".join(map(self.first.__getitem__, text.replace("\n", " ").split(" ")))
         if self.cut == "before spaces":
             if _UNEVEN.search(text):
                 head, *rest = _BEFORE_SPACE.split(text)
@@ -89,6 +119,24 @@ def _cut(settings: dict) -> str:
     return "at spaces" if drops_space and "\\s" in steps[0]["pattern"].get("Regex", "") else "nowhere"
 
 
+def _plain(settings: dict) -> bool:
+    """Whether words of ASCII letters are lower-cased, and cut from others only where letters end."""
+    normalizer = settings.get("normalizer") or {}
+    kinds = {n["type"]: n for n in normalizer.get("normalizers", [normalizer]) if n}
+    spaces = kinds.pop("Replace", {}).get("pattern", {}).get("Regex", r"\s+") == r"\s+"
+    first, *rest = settings["pre_tokenizer"]["pretokenizers"]
+    runs = r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+    bytewise = [(step["type"], step.get("add_prefix_space"), step.get("use_regex")) for step in rest]
+    return (
+        spaces
+        and "Lowercase" in kinds
+        and kinds.keys() <= {"NFC", "Lowercase"}
+        and re.fullmatch(r"('[a-z]+\|?)*", first["pattern"]["Regex"].removesuffix(runs)) is not None
+        and bytewise == [("ByteLevel", False, False)]
+        and all(re.search(r"[^\w.,;:!?]", a["content"]) for a in settings.get("added_tokens") or [])
+    )
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
     """This process's encoder for ``path``."""
