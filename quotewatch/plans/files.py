@@ -14,6 +14,9 @@ from ..operators.lookup import attach_titles
 from ..schemas import BAR_COLUMNS, DEFAULT_PERCENT, RANGE_DAYS
 from ..sources.parts import read_lines, read_symbol_file
 from ..sources.store import BarStore
+from ..sources.topic import FileTopic, KafkaTopic
+from ..streaming.replay import publish_files
+from .jobs import replay_rows
 
 LINE_KEYS = ["file", "line_no"]
 
@@ -34,6 +37,16 @@ def bars_from_files(spark: SparkSession, parts_dir: str, symbol_file: str, store
     return store.read()
 
 
+def replay_files(spark: SparkSession, parts_dir: str, topic: FileTopic | KafkaTopic, pause: float = 1.0) -> int:
+    """Publish the data lines of a folder of part files to ``topic``, one file per step in name order.
+
+    Messages are keyed by the first field of their line.  Unreadable files are
+    skipped.  Returns the number of files published.
+    """
+    lines = read_lines(spark, parts_dir, skip_unreadable=True)
+    return publish_files(spark, replay_rows(lines), topic, pause=pause)
+
+
 def anomalies_from_files(
     spark: SparkSession, parts_dir: str, symbol_file: str, days: int = RANGE_DAYS, percent: float = DEFAULT_PERCENT
 ) -> DataFrame:

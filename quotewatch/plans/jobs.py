@@ -11,7 +11,6 @@ under the session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -166,11 +165,11 @@ def bars_from_lines(
     Rejected lines are written to the quarantine folder; the returned
     DataFrame is the computed bars (one per key).
     """
-    checked = _with_rejects_set_aside(spark, checked_lines(spark, folder), quarantine)
+    checked = checked_lines(spark, folder)
+    _set_rejects_aside(spark, checked, quarantine)
     computed = _bars_from_quotes_df(validate.accepted(checked, LINE_KEYS), titles(spark, folder))
     store = bar_store.BarStore(spark, _scratch(spark, "bar-store", store_path))
     version = store.upsert(computed)
-    checked.unpersist()
     return spark.read.parquet(f"{store.path}/version={version}")
 
 
@@ -215,13 +214,10 @@ def _publish_alerts(spark: SparkSession, alerts: DataFrame, topic_path: str | No
     return spark.read.parquet(topic.step_path(step)).select(*ANOMALY_COLUMNS)
 
 
-def _with_rejects_set_aside(spark: SparkSession, checked: DataFrame, quarantine: str | None) -> DataFrame:
-    """Write rejected lines to the quarantine table; return the checked lines, kept for reuse."""
-    kept = checked.persist(StorageLevel.MEMORY_AND_DISK)
-    validate.rejected(kept, [*LINE_KEYS, "line"]).write.mode("overwrite").parquet(
-        _scratch(spark, "quarantine-lines", quarantine)
-    )
-    return kept
+def _set_rejects_aside(spark: SparkSession, checked: DataFrame, quarantine: str | None) -> None:
+    """Write rejected lines to the quarantine table."""
+    rejects = validate.rejected(checked, [*LINE_KEYS, "line"])
+    rejects.write.mode("overwrite").parquet(_scratch(spark, "quarantine-lines", quarantine))
 
 
 def anomalies(
@@ -258,11 +254,10 @@ def anomalies_from_lines(
     spark: SparkSession, folder: str, topic_path: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
     """Part files -> titled 7-day range alerts above 40%; rejects set aside."""
-    checked = _with_rejects_set_aside(spark, checked_lines(spark, folder), quarantine)
+    checked = checked_lines(spark, folder)
+    _set_rejects_aside(spark, checked, quarantine)
     result = ranges.anomalies(ranges.price_ranges(validate.accepted(checked, LINE_KEYS)), titles(spark, folder))
-    rows = _publish_alerts(spark, result, topic_path)
-    checked.unpersist()
-    return rows
+    return _publish_alerts(spark, result, topic_path)
 
 
 def anomaly_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,6 +307,13 @@ def _loaded_store(spark: SparkSession, folder: str, store_path: str | None) -> b
     return store
 
 
+def _stored_rows(spark: SparkSession, folder: str, store_path: str | None) -> DataFrame:
+    """Rows of the bar table at ``store_path``, or of the stored bars where they lie."""
+    if store_path:
+        return _loaded_store(spark, folder, store_path).rows()
+    return bar_store.as_rows(table(spark, folder, "bar_store"))
+
+
 def upsert_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What upserting the computed titled bars would do to each key of the stored table."""
     return bar_store.upsert_changes(table(spark, folder, "bar_store"), titled_bars(spark, folder))
@@ -326,25 +328,26 @@ def upsert_bars(spark: SparkSession, folder: str, store_path: str | None = None)
 
 def bar_report_lines(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """Every stored bar as a report line with its period."""
-    stored = _loaded_store(spark, folder, store_path).read()
+    stored = bar_store.merge_versions(_stored_rows(spark, folder, store_path))
     return report.report_lines(stored).select("window_start", "stock_id", "period_from", "period_to", "line")
 
 
-def _report_top(stored: DataFrame) -> DataFrame:
-    top = report.report_lines(report.latest(stored))
+def _report_top(rows: DataFrame) -> DataFrame:
+    newest = bar_store.merge_versions(bar_store.newest_periods(rows, report.REPORT_ROWS))
+    top = report.report_lines(report.latest(newest))
     return top.select("rank", *BAR_COLUMNS, "period_from", "period_to", "line")
 
 
 def latest_bars_report(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """The 50 most recent stored bars as ranked report lines."""
-    return _report_top(_loaded_store(spark, folder, store_path).read())
+    return _report_top(_stored_rows(spark, folder, store_path))
 
 
 def report_after_upsert(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """Upsert the computed bars, then report the table's 50 most recent bars."""
     store = _loaded_store(spark, folder, store_path)
     store.upsert(titled_bars(spark, folder))
-    return _report_top(store.read())
+    return _report_top(store.rows())
 
 
 # -- replay ---------------------------------------------------------------

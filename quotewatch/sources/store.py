@@ -99,9 +99,13 @@ class BarStore:
         paths = [f"{self.path}/version={v}" for v in versions]
         return self.spark.read.schema(STORED).option("basePath", self.path).parquet(*paths)
 
+    def rows(self) -> DataFrame:
+        """The rows of all live versions, for ``merge_versions``."""
+        return self._raw(self.live_versions())
+
     def read(self) -> DataFrame:
         """The table's content: one row per key."""
-        return _folded(self._raw(self.live_versions())).select(*BAR_COLUMNS)
+        return merge_versions(self.rows())
 
 
 def _runs(numbers: list[int]) -> list[tuple[int, int]]:
@@ -124,10 +128,27 @@ def _folded(raw: DataFrame) -> DataFrame:
     return merged.select(*BAR_KEY, "title", *[F.col(f"m.{m}").alias(m) for m in MEASURES], "title_from", "measures_from")
 
 
-def merge_versions(raw: DataFrame) -> DataFrame:
-    """Per key: title of the earliest version, measures of the latest."""
+def as_rows(bars: DataFrame, version: int = 0) -> DataFrame:
+    """``bars`` as the rows of one version."""
     none = F.lit(None).cast("bigint")
-    return _folded(raw.withColumns({"title_from": none, "measures_from": none})).select(*BAR_COLUMNS)
+    added = [none.alias("title_from"), none.alias("measures_from"), F.lit(version).cast("bigint").alias("version")]
+    return bars.select(*[F.col(c).cast(BAR[c].dataType) for c in BAR_COLUMNS], *added)
+
+
+def merge_versions(rows: DataFrame) -> DataFrame:
+    """Per key: title of the earliest version, measures of the latest."""
+    return _folded(rows).select(*BAR_COLUMNS)
+
+
+def newest_periods(rows: DataFrame, n: int) -> DataFrame:
+    """The rows of the latest periods that together hold ``n`` keys; all rows if there are fewer keys.
+
+    Only key columns are read to find the first such period, and the rows are
+    then filtered in the scan.
+    """
+    keys = rows.select(*BAR_KEY).distinct().orderBy(F.col("window_start").desc()).limit(n)
+    first, found = keys.agg(F.min("window_start"), F.count("window_start")).first()
+    return rows if found < n else rows.filter(F.col("window_start") >= first)
 
 
 def merge(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -136,10 +157,7 @@ def merge(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     Equivalent to storing ``stored`` then upserting ``fresh``: both inputs
     are tagged with a version and merged per key in one grouped pass.
     """
-    raw = stored.select(*BAR_COLUMNS, F.lit(0).cast("bigint").alias("version")).unionByName(
-        fresh.select(*BAR_COLUMNS, F.lit(1).cast("bigint").alias("version"))
-    )
-    return merge_versions(raw)
+    return merge_versions(as_rows(stored).unionByName(as_rows(fresh, version=1)))
 
 
 def upsert_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -150,7 +168,7 @@ def upsert_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     stored and fresh close and volume beside it.  One full outer join on the
     key; both sides hold one row per key.
     """
-    s = merge_versions(stored.select(*BAR_COLUMNS, F.lit(0).cast("bigint").alias("version"))).select(
+    s = merge_versions(as_rows(stored)).select(
         *BAR_KEY, *[F.col(m).alias(f"s_{m}") for m in MEASURES], F.lit(True).alias("s_here")
     )
     f = fresh.select(*BAR_KEY, *[F.col(m).alias(f"f_{m}") for m in MEASURES], F.lit(True).alias("f_here"))

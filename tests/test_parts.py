@@ -58,3 +58,26 @@ def test_jobs_from_files_match_table_jobs(spark, data_root, tmp_path):
         [tuple(r) for r in alerts.collect()], [tuple(r) for r in jobs.anomalies_from_lines(spark, folder).collect()]
     )
     assert ok, msg
+
+
+def test_replayed_part_folder_matches_replayed_lines(spark, data_root, tmp_path):
+    from quotewatch.plans import files, jobs
+    from quotewatch.sources.topic import FileTopic
+
+    folder = f"{data_root}/sf0.001"
+    by_file = {}
+    for r in spark.read.parquet(f"{folder}/quote_lines.parquet").collect():
+        by_file.setdefault(r.file, []).append((r.line_no, r.line))
+    for name, rows in by_file.items():
+        target = tmp_path / "parts" / name
+        os.makedirs(target.parent, exist_ok=True)
+        target.write_text("".join(line + "\n" for _, line in sorted(rows)), encoding="utf-8")
+    topic = FileTopic(spark, str(tmp_path / "topic"))
+    assert files.replay_files(spark, str(tmp_path / "parts"), topic, pause=0) == len(by_file)
+    columns = ["pos", "line_no", "msg_key", "msg_value", "step"]
+    got = sorted(map(tuple, topic.read().select(*columns).collect()))
+    want = sorted(map(tuple, jobs.replay_parts(spark, folder).select(*columns[:-1]).collect()))
+    assert [row[:-1] for row in got] == want
+    # Steps follow the order of the files.
+    steps = [row[-1] for row in got]
+    assert steps == sorted(steps)

@@ -92,3 +92,22 @@ def test_stream_writer_with_frequent_compaction(spark, tmp_path):
             w_packed(batch, i)  # a batch applied again after a restart
     assert sorted(plain.read().collect()) == sorted(packed.read().collect())
     assert len(packed.live_versions()) == 2
+
+
+def test_report_reads_only_the_newest_periods(spark, data_root, tmp_path):
+    from quotewatch.plans import jobs
+    from quotewatch.sources import store as bar_store
+
+    folder = f"{data_root}/sf0.01"
+    stored = bar_store.as_rows(spark.read.parquet(f"{folder}/bar_store.parquet"))
+    newest = bar_store.newest_periods(stored, 50)
+    assert "GreaterThanOrEqual(window_start" in newest._jdf.queryExecution().toString()
+    assert 50 <= newest.select("window_start", "stock_id").distinct().count() < stored.count()
+    assert bar_store.newest_periods(stored, stored.count() + 1).count() == stored.count()
+
+    merged = bar_store.merge(spark.read.parquet(f"{folder}/bar_store.parquet"), jobs.titled_bars(spark, folder)).collect()
+    want = sorted(merged, key=lambda r: (-r.window_start, r.stock_id))[:50]
+    got = sorted(jobs.report_after_upsert(spark, folder).collect(), key=lambda r: r.rank)
+    assert [(r.rank, r.stock_id, r.window_start, r.title, r.volume) for r in got] == [
+        (n, r.stock_id, r.window_start, r.title, r.volume) for n, r in enumerate(want, 1)
+    ]

@@ -81,11 +81,12 @@ def test_literal_stream_bars_between_on_time_and_all(spark, data_root):
     got = {(r.window_start, r.stock_id): r for r in stream.stream_bars_literal(spark, folder).collect()}
     q = spark.read.parquet(f"{folder}/quotes.parquet")
     late = late_quotes(q, 30, 7).filter("late_bar").select("seq")
+    any_late = late.count() > 0
     on_time = {(r.window_start, r.stock_id): r for r in bars.period_bars_literal(q.join(late, "seq", "left_anti"), ["seq"]).collect()}
     every = {(r.window_start, r.stock_id): r for r in bars.period_bars_literal(q, ["seq"]).collect()}
     assert set(on_time) <= set(got) <= set(every)
     for k, r in got.items():
-        if late.count() == 0 or r.volume == every[k].volume:
+        if not any_late or r.volume == every[k].volume:
             assert (r.close, r.low, r.high, r.volume) == (every[k].close, every[k].low, every[k].high, every[k].volume)
         else:
             assert k in on_time or r.volume <= every[k].volume
