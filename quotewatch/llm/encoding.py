@@ -16,8 +16,7 @@ from struct import pack
 
 import numpy as np
 
-#: Words remembered by a process (some 200 bytes each), and the longest word worth remembering.
-REMEMBERED = 1_000_000
+#: The longest word worth remembering.
 LONGEST = 200
 
 _UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")
@@ -28,6 +27,9 @@ _MARKED = re.compile(r"([A-Za-z]+)([.,;:!?]+)")
 class _Words(dict):
     """Ids of words as little-endian unsigned 32-bit numbers, encoded when first asked for."""
 
+    #: Words remembered by a process, of some 200 bytes each.
+    most = 400_000
+
     def __init__(self, model, before: str):
         super().__init__()
         self.model, self.before = model, before
@@ -35,7 +37,7 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         ids = np.array(self.model.encode(self.before + word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= LONGEST:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self.most:
                 self.clear()
             self[word] = ids
         return ids
@@ -48,6 +50,8 @@ class _PlainWords(_Words):
     encodes without the steps before it.
     """
 
+    most = 1_000_000
+
     def __init__(self, model):
         super().__init__(model, "")
         self.tokenize = model.model.tokenize
@@ -62,7 +66,7 @@ class _PlainWords(_Words):
             found = self[marked[1]] + self[marked[2]]
         else:
             return super().__missing__(word)
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.most:
             self.clear()
         self[word] = found
         return found
