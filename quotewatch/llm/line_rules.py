@@ -16,6 +16,8 @@ from .words import SPACE, words
 SYMBOLS = "[#*$%&|<>]"
 #: Hash bits above a word's position (up to 2**24 words sort exactly) in ``repeated_starts``.
 PLACE = 1 << 24
+#: Characters at the start and the end of a line by which an edited copy of it is known.
+END = 24
 
 
 @dataclass(frozen=True)
@@ -24,8 +26,11 @@ class Limits:
 
     A line is boilerplate if more than ``line_docs`` documents of the host and
     more than the share ``line_share`` of them have it, and if its neighbours
-    differ in at least ``line_contexts`` of these.  The last rule spares copies
-    of one document, whose lines stand among the same neighbours each time.
+    differ in at least ``line_contexts`` of these.  Neighbours are the nearest
+    lines that aren't blank and whose whole, start and end are all rarer than
+    that, so a footer of several lines is judged by the text before it.  The
+    last rule spares copies of one document, edited ones too: they have no such
+    lines, or the same ones each time.
     """
 
     least_words: int = 50
@@ -103,28 +108,50 @@ def shared_lines(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     # A generator keeps the lines computed once.
     lines = docs.select(_host(), _text_hash(), F.explode(F.array(plain_lines(F.col("text")))).alias("lines"))
     marks = F.transform(
-        "lines",
-        lambda x, i: F.struct(
+        F.filter("lines", lambda x: x != ""),
+        lambda x: F.struct(
             F.xxhash64(x).alias("line"),
-            F.xxhash64(F.get("lines", i - 1), F.get("lines", i + 1)).alias("around"),
-            F.when(x == "", 0).otherwise(F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1).alias("n_words"),
+            F.xxhash64(F.substring(x, 1, END), F.lit("start")).alias("start"),
+            F.xxhash64(F.substring(x, -END, END), F.lit("end")).alias("end"),
+            (F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1).alias("n_words"),
         ),
     )
-    rows = lines.select("host", "text_hash", F.inline(marks)).filter("n_words > 0")
+    texts = lines.select("host", "text_hash", marks.alias("lines")).groupBy("host", "text_hash").agg(F.first("lines").alias("lines"))
+    sizes = docs.select(_host(), _text_hash()).distinct().groupBy("host").agg(F.count("*").alias("n_texts"))
+
+    def frequent(counted: DataFrame) -> DataFrame:
+        counted = counted.filter(F.col("n_docs") > limits.line_docs).join(sizes, "host")
+        return counted.filter(F.col("n_docs") > limits.line_share * F.col("n_texts"))
+
+    parts = F.flatten(F.transform("lines", lambda x: F.array(x["line"], x["start"], x["end"])))
+    often = frequent(
+        texts.select("host", F.explode(F.array_distinct(parts)).alias("part")).groupBy("host", "part").agg(F.count("*").alias("n_docs"))
+    ).select("host", "part")
+    places = texts.select("host", "text_hash", F.posexplode(parts).alias("place", "part")).join(often, ["host", "part"])
+    places = places.groupBy("host", "text_hash").agg(F.sort_array(F.collect_set(F.floor(F.col("place") / 3).cast("int"))).alias("places"))
+    rows = texts.join(places, ["host", "text_hash"]).select("host", "text_hash", F.inline(_in_context(F.col("lines"), F.col("places"))))
     in_texts = rows.groupBy("host", "line", "text_hash").agg(F.min("around").alias("around"), F.sum("n_words").alias("n_words"))
-    texts = docs.select(_host(), _text_hash()).groupBy("host", "text_hash").agg(F.count("*").alias("copies"))
-    common = (
+    common = frequent(
         in_texts.groupBy("host", "line", "around").agg(F.count("*").alias("n"))
         .groupBy("host", "line").agg(F.sum("n").alias("n_docs"), F.count("*").alias("n_contexts"))
-        .filter((F.col("n_docs") > limits.line_docs) & (F.col("n_contexts") >= limits.line_contexts * F.col("n_docs")))
-        .join(texts.groupBy("host").agg(F.count("*").alias("n_texts")), "host")
-        .filter(F.col("n_docs") > limits.line_share * F.col("n_texts"))
-        .select("host", "line")
-    )
-    found = in_texts.join(common, ["host", "line"]).groupBy("host", "text_hash").agg(F.collect_set("line").alias("lines"), F.sum("n_words").alias("n_words"))
-    return found.join(texts, ["host", "text_hash"]).select(
-        "host", "text_hash", "lines", (F.col("n_words") / F.col("copies")).cast("bigint").alias("n_removed")
-    )
+        .filter(F.col("n_contexts") >= limits.line_contexts * F.col("n_docs"))
+    ).select("host", "line")
+    found = in_texts.join(common, ["host", "line"]).groupBy("host", "text_hash")
+    return found.agg(F.collect_set("line").alias("lines"), F.sum("n_words").cast("bigint").alias("n_removed"))
+
+
+def _in_context(lines: Column, places: Column) -> Column:
+    """``line, around, n_words`` of the lines at ``places``; ``around`` stands for the lines before and after their run."""
+    hash_at = lambda i: F.coalesce(F.get(lines, i)["line"], F.lit(0))
+    firsts = F.filter(places, lambda x, i: F.coalesce(F.get(places, i - 1) != x - 1, F.lit(True)))
+    lasts = F.filter(places, lambda x, i: F.coalesce(F.get(places, i + 1) != x + 1, F.lit(True)))
+
+    def run(first: Column, last: Column) -> Column:
+        row = lambda x, around: F.struct(x["line"].alias("line"), around.alias("around"), x["n_words"].alias("n_words"))
+        inside = F.slice(lines, first + 1, last - first + 1)
+        return _bound(F.xxhash64(hash_at(first - 1), hash_at(last + 1)), lambda around: F.transform(inside, lambda x: row(x, around)))
+
+    return F.flatten(F.zip_with(firsts, lasts, run))
 
 
 def judged(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:

@@ -55,6 +55,23 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert left[205].text == dict((r[0], r[1]) for r in rows)[205]
 
 
+def test_boilerplate_between_blank_lines_and_in_blocks(spark):
+    """Texts made up for the test: a banner among paragraphs, a footer of three lines, and edited copies of a long text."""
+    letters = str.maketrans("0123456789", "abcdefghij")
+    own = lambda i: " ".join(f"own{i}x{k}" for k in range(40)).translate(letters)
+    banner, footer = "Subscribe to our newsletter", ["All rights reserved", "Terms of use", "Contact us by mail"]
+    texts = {i: "\n\n".join([own(i), banner, own(i + 1000), "\n".join(footer)]) for i in range(30)}
+    copied = [own(k) for k in range(5000, 5040)]
+    texts |= {200 + i: "\n\n".join(x.replace("x", f"{own(i)[:9]}x", 1) if k == i else x for k, x in enumerate(copied)) for i in range(40)}
+    docs = spark.createDataFrame([(i, x, "s") for i, x in texts.items()], "doc_id bigint, text string, source string")
+    found = {r.doc_id: r for r in judged(docs).collect()}
+    assert all(r.kept for r in found.values())
+    assert {found[i].n_removed for i in range(30)} == {4 + 3 + 3 + 4} and {found[200 + i].n_removed for i in range(40)} == {0}
+    left = {r.doc_id: r.text for r in cleaned(docs).collect()}
+    assert [x for x in left[3].split("\n") if x] == [own(3), own(1003)]
+    assert left[205] == texts[205]
+
+
 def test_cleaned_takes_odd_rows(odd_docs, no_docs):
     assert {r.doc_id for r in cleaned(odd_docs).collect()} == {6}
     assert cleaned(odd_docs).columns == odd_docs.columns
