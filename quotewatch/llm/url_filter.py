@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 2048
+BUCKETS = 8192
 SIZES = (3, 4, 5)
 
 #: (verdict, host, path): a rule fits its host and all subdomains if the path starts with the rule's.
@@ -59,21 +59,26 @@ def _scale(buckets: Column) -> Column:
     return F.sqrt(F.greatest(F.size(buckets), F.lit(1)).cast("double"))
 
 
-def learn(labelled: DataFrame, rounds: int = 30, rate: float = 40.0, decay: float = 0.0005) -> list[float]:
+def learn(labelled: DataFrame, rounds: int = 30, rate: float = 1.0, decay: float = 0.0005) -> list[float]:
     """Weights from ``labelled`` (url, blocked boolean); rows with a null are left out.
 
-    An empty table gives weights of 0, which allow every URL.
+    Each weight's steps shrink with the slopes it has had (AdaGrad), so n-grams
+    of few URLs are learned as fast as those of many.  An empty table gives
+    weights of 0, which allow every URL.
     """
     rows = labelled.filter("url IS NOT NULL AND blocked IS NOT NULL")
     rows = rows.select(F.col("blocked").cast("double").alias("blocked"), grams(host_of(F.col("url")), path_of(F.col("url"))).alias("buckets")).persist()
     n = rows.count()
-    weights = [0.0] * (BUCKETS + 1)
+    weights, squares = [0.0] * (BUCKETS + 1), [0.0] * (BUCKETS + 1)
+    rates = [rate] * BUCKETS + [rate / 10]
     for _ in range(rounds if n else 0):
         wrong = rows.select((F.col("blocked") - _chance(F.col("buckets"), weights)).alias("error"), "buckets")
         each = wrong.select(F.explode("buckets").alias("bucket"), (F.col("error") / _scale(F.col("buckets"))).alias("error"))
         each = each.unionAll(wrong.select(F.lit(BUCKETS), "error"))
         steps = dict(each.groupBy("bucket").agg(F.sum("error")).collect())
-        weights = [w * (1 - decay) + rate * steps.get(b, 0.0) / n for b, w in enumerate(weights)]
+        slopes = [steps.get(b, 0.0) / n for b in range(BUCKETS + 1)]
+        squares = [s + x * x for s, x in zip(squares, slopes)]
+        weights = [w * (1 - decay) + (r * x / s**0.5 if s else 0.0) for w, r, x, s in zip(weights, rates, slopes, squares)]
     rows.unpersist()
     return weights
 
