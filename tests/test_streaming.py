@@ -234,3 +234,21 @@ def test_late_quotes_and_bars_hold_every_quote_once(spark, tmp_path):
     # The first step has no earlier batch, so nothing of it is late.
     assert {n for n in range(60, 200) if n % 10 == 9} <= found <= {n for n in range(200) if n % 10 == 9}
     assert bars.agg(F.sum("volume")).first()[0] == 200 - len(found)
+
+
+def test_literal_bars_count_old_quotes_before_the_first_watermark():
+    """A quote of 1905, made up for the test."""
+    import pandas as pd
+
+    from quotewatch.functions.windows import width_ms
+    from quotewatch.streaming import pipeline
+
+    class State:
+        hasTimedOut = exists = False
+        getCurrentWatermarkMs = staticmethod(lambda: 0)
+        update = setTimeoutDuration = staticmethod(lambda value: None)
+
+    start = int(dt.datetime(1905, 3, 1, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    rows = pd.DataFrame({"seq": [1], "close": [4.0], "low": [3.0], "high": [5.0], "volume": [7]})
+    bars = list(pipeline._fold_window(width_ms(30))(("ABC", start), iter([rows]), State()))
+    assert [(b["close"][0], b["high"][0], b["volume"][0]) for b in bars] == [(2.0, 5.0, 7)]
