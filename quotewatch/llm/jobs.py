@@ -13,11 +13,16 @@ from . import (
     harmonic_packing,
     languages,
     line_rules,
+    phrases,
+    rank_encoding,
     repeated_passages,
     similar_documents,
     site_tree,
     source_mix,
     token_counts,
+    tokenizer_alignment,
+    url_filter,
+    url_labels,
 )
 
 
@@ -73,3 +78,32 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of similar documents that each document belongs to."""
     return similar_documents.similar_documents(table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of each document and the text decoded from them, as digests."""
+    found = rank_encoding.encoded(table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return found.select(
+        "doc_id",
+        F.floor(F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer lie over each other in each document."""
+    docs = table(spark, folder, "documents")
+    found = tokenizer_alignment.aligned(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict on the URL of each web page."""
+    weights = url_filter.learn(url_labels.labelled_urls(spark))
+    return url_filter.judge(table(spark, folder, "pages"), url_labels.RULES, weights)
