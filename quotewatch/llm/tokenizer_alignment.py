@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 
 from ..session import run_folder
 from .batches import packed, parts, unpacked
-from .rank_encoding import PART, rank_encoder
+from .rank_encoding import rank_encoder
 
 #: A tokens between two places where a long document may be walked apart.
 STRETCH = 256
+#: Characters of text that a task aligns at a time.
+PART = 3_000_000
 
 
 def stretches(a_ends: np.ndarray, b_ends: np.ndarray, document_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
