@@ -27,7 +27,7 @@ from .batches import packed, parts, unpacked
 #: The most words of a phrase.
 DEPTH = 5
 #: Suffixes that a group may have, of some 100 bytes each while its tree is built.
-BUDGET = 2_000_000
+BUDGET = 1_000_000
 #: Groups there may be; beyond, the budget grows, so that the list of split prefixes stays small.
 MOST_GROUPS = 1_000_000
 #: Characters of text that a task splits into words at a time.
@@ -71,6 +71,22 @@ def _split(rows: pd.DataFrame) -> tuple[np.ndarray, list[bytes], np.ndarray]:
     return np.where(ids == 0, ids, ids ^ langs[row]), words, row
 
 
+def _often(words: DataFrame, least: int) -> np.ndarray:
+    """A bit map of 2 MB with the bits of words that occur ``least`` times or more; rare words may share them."""
+    slot, bit = F.shiftrightunsigned("id", 46), F.shiftrightunsigned("id", 40).bitwiseAND(63).cast("int")
+    bits = words.filter(F.col("n") >= least).groupBy(slot.alias("slot")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits"))
+    found = np.zeros(1 << 18, np.int64)
+    for slot, bits in bits.collect():
+        found[slot] = bits
+    return found.view(np.uint64)
+
+
+def _without_rare(ids: np.ndarray, often: np.ndarray) -> np.ndarray:
+    """``ids`` with rare words as ends of pieces, since no phrase that occurs often has one."""
+    bits = often[ids >> np.uint64(46)] >> (ids >> np.uint64(40) & np.uint64(63))
+    return np.where(bits & np.uint64(1) == 1, ids, np.uint64(0))
+
+
 def _suffixes(ids: np.ndarray) -> np.ndarray:
     """The ``DEPTH`` words from each one on as columns, 0 after the end of its piece; only suffixes of two words or more."""
     columns = [ids]
@@ -80,11 +96,16 @@ def _suffixes(ids: np.ndarray) -> np.ndarray:
     return np.stack(columns)[:, (columns[0] != 0) & (columns[1] != 0)]
 
 
+def _longer(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The hashes of prefixes that go on with ``words``."""
+    return (keys ^ (keys >> np.uint64(29))) * _MIX + words
+
+
 def _prefix_keys(suffixes: np.ndarray) -> np.ndarray:
     """A hash of the first word, of the first two, and so on."""
     keys = [suffixes[0]]
     for column in suffixes[1:]:
-        keys.append((keys[-1] ^ (keys[-1] >> np.uint64(29))) * _MIX + column)
+        keys.append(_longer(keys[-1], column))
     return np.stack(keys)
 
 
@@ -116,7 +137,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return counts.groupBy("id").agg(F.first("lang").alias("lang"), F.first("word").alias("word"), F.sum("n").alias("n"))
 
 
-def _large_prefixes(texts: DataFrame, words: DataFrame, budget: int) -> tuple[np.ndarray, list[tuple[list[int], int]]]:
+def _large_prefixes(texts: DataFrame, words: DataFrame, often: np.ndarray, budget: int) -> tuple[np.ndarray, list[tuple[list[int], int]]]:
     """The sorted keys of prefixes with more than ``budget`` suffixes, and the phrases among them with their counts.
 
     All of them together have at most ``DEPTH`` suffixes for each word, so there are few.
@@ -130,7 +151,7 @@ def _large_prefixes(texts: DataFrame, words: DataFrame, budget: int) -> tuple[np
 
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for rows in parts(batches, PART):
-                suffixes = _suffixes(_split(rows)[0])
+                suffixes = _suffixes(_without_rare(_split(rows)[0], often))
                 keys = _prefix_keys(suffixes)
                 below = np.isin(keys[depth - 2], above) & (suffixes[depth - 1] != 0)
                 some, key, n = _merged(suffixes[:depth, below], keys[:depth, below])
@@ -149,17 +170,18 @@ def phrase_counts(texts: DataFrame, words: DataFrame, least: int, budget: int =
     total = words.agg(F.sum("n")).first()[0] or 0
     budget = max(budget, total // MOST_GROUPS)
     groups = total // budget + 1
-    large, large_phrases = _large_prefixes(texts, words, budget)
+    often = _often(words, least)
+    large, large_phrases = _large_prefixes(texts, words, often, budget)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in parts(batches, PART):
-            suffixes = _suffixes(_split(rows)[0])
+            suffixes = _suffixes(_without_rare(_split(rows)[0], often))
             suffixes, keys, times = _merged(suffixes, _prefix_keys(suffixes))
             prefix = keys[0]
             for shorter, longer in zip(keys, keys[1:]):
                 prefix = np.where((prefix == shorter) & np.isin(shorter, large), longer, prefix)
             group = (prefix >> np.uint64(20)) % np.uint64(groups)
-            order = np.argsort(group, kind="stable")
+            order = np.lexsort((suffixes[1], suffixes[0], group))
             group, starts = np.unique(group[order], return_index=True)
             dealt = []
             for part in np.split(order, starts[1:]):
@@ -170,19 +192,19 @@ def phrase_counts(texts: DataFrame, words: DataFrame, least: int, budget: int =
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         suffixes = np.concatenate([np.frombuffer(i, np.uint64)[unpacked(p)].reshape(DEPTH, -1) for i, p in zip(rows["ids"], rows["places"])], axis=1)
         times = np.concatenate([unpacked(t) for t in rows["times"]])
-        keys = _prefix_keys(suffixes)
-        found = []
+        keys, found = suffixes[0], []
         for depth in range(2, DEPTH + 1):
             there = suffixes[depth - 1] != 0
-            suffixes, keys, times = suffixes[:, there], keys[:, there], times[there]
-            key, first, leaf = np.unique(keys[depth - 1], return_index=True, return_inverse=True)
+            suffixes, times = suffixes[:, there], times[there]
+            keys = _longer(keys[there], suffixes[depth - 1])
+            key, first, leaf = np.unique(keys, return_index=True, return_inverse=True)
             counts = np.bincount(leaf, times, len(key)).astype(np.int64)
             # A split prefix has suffixes in other groups too, so its count comes from elsewhere.
             split = np.isin(key, large) if depth < DEPTH else np.zeros(len(key), bool)
-            often = (counts >= least) & ~split
-            found.append(pd.DataFrame({"words": _lists(suffixes[:depth, first[often]]), "a": counts[often]}))
-            going = (often | split)[leaf]
-            suffixes, keys, times = suffixes[:, going], keys[:, going], times[going]
+            common = (counts >= least) & ~split
+            found.append(pd.DataFrame({"words": _lists(suffixes[:depth, first[common]]), "a": counts[common]}))
+            going = (common | split)[leaf]
+            suffixes, keys, times = suffixes[:, going], keys[going], times[going]
         return pd.concat(found)
 
     dealt = texts.mapInPandas(deal, "ids binary, places binary, times binary, group bigint")
