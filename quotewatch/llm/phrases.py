@@ -184,10 +184,10 @@ def phrase_counts(texts: DataFrame, words: DataFrame, least: int, budget: int =
             order = np.lexsort((suffixes[1], suffixes[0], group))
             group, starts = np.unique(group[order], return_index=True)
             dealt = []
-            for part in np.split(order, starts[1:]):
+            for part in np.split(order, starts[1:])[: len(group)]:
                 ids, places = np.unique(suffixes[:, part], return_inverse=True)
                 dealt.append((ids.tobytes(), packed(places.ravel()), packed(times[part])))
-            yield pd.DataFrame(dealt, columns=["ids", "places", "times"]).assign(group=group[: len(dealt)].astype(np.int64))
+            yield pd.DataFrame(dealt, columns=["ids", "places", "times"]).assign(group=group.astype(np.int64))
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         suffixes = np.concatenate([np.frombuffer(i, np.uint64)[unpacked(p)].reshape(DEPTH, -1) for i, p in zip(rows["ids"], rows["places"])], axis=1)
