@@ -35,13 +35,18 @@ def closing_positions(quotes: DataFrame, days: int) -> DataFrame:
     return per_end.select((F.col("end") * DAY_MS).alias("window_end"), F.min("first").over(later).alias("closed_by"))
 
 
-def late_quotes(quotes: DataFrame, bar_days: int, range_days: int) -> DataFrame:
-    """``seq, stock_id, date, late_bar, late_range`` for quotes late for either window."""
-    flagged = quotes.select("seq", "stock_id", "date")
-    for name, days in (("late_bar", bar_days), ("late_range", range_days)):
-        end = window_end_ms(window_start_ms("date", days), days)
-        closing = closing_positions(quotes, days).select(F.col("window_end").alias(f"{name}_end"), F.col("closed_by").alias(f"{name}_by"))
+def with_lateness(quotes: DataFrame, days: dict[str, int]) -> DataFrame:
+    """``quotes`` with a boolean column for each name in ``days``: late for a window of that many days."""
+    flagged = quotes
+    for name, length in days.items():
+        end = window_end_ms(window_start_ms("date", length), length)
+        closing = closing_positions(quotes, length).select(F.col("window_end").alias(f"{name}_end"), F.col("closed_by").alias(f"{name}_by"))
         flagged = flagged.join(F.broadcast(closing), end == F.col(f"{name}_end"), "left")
         flagged = flagged.withColumn(name, F.coalesce(F.col(f"{name}_by") < F.col("seq"), F.lit(False)))
-    found = flagged.filter(F.col("late_bar") | F.col("late_range"))
-    return found.select("seq", "stock_id", "date", "late_bar", "late_range").dropDuplicates(["seq"])
+    return flagged.select(*quotes.columns, *days)
+
+
+def late_quotes(quotes: DataFrame, bar_days: int, range_days: int) -> DataFrame:
+    """``seq, stock_id, date, late_bar, late_range`` for quotes late for either window."""
+    flagged = with_lateness(quotes.select("seq", "stock_id", "date"), {"late_bar": bar_days, "late_range": range_days})
+    return flagged.filter(F.col("late_bar") | F.col("late_range")).dropDuplicates(["seq"])

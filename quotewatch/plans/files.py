@@ -8,15 +8,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .. import session
 from ..operators import bars, ranges, symbols, validate
 from ..operators.lookup import attach_titles
 from ..schemas import BAR_COLUMNS, DEFAULT_PERCENT, RANGE_DAYS
-from ..sources.parts import read_lines, read_symbol_file
+from ..sources.parts import read_lines, read_placed, read_symbol_file
 from ..sources.store import BarStore
 from ..sources.topic import FileTopic, KafkaTopic
-from ..streaming.replay import publish_files
-from .jobs import replay_rows
+from ..streaming.replay import release
 
 LINE_KEYS = ["file", "line_no"]
 
@@ -38,13 +39,18 @@ def bars_from_files(spark: SparkSession, parts_dir: str, symbol_file: str, store
 
 
 def replay_files(spark: SparkSession, parts_dir: str, topic: FileTopic | KafkaTopic, pause: float = 1.0) -> int:
-    """Publish the data lines of a folder of part files to ``topic``, one file per step in name order.
+    """Publish the data lines of a folder of part files to ``topic``, one file per step in path order.
 
-    Messages are keyed by the first field of their line.  Unreadable files are
+    Messages are keyed by the text before their line's first comma and carry
+    ``pos``, their place in the whole replay.  Step numbers count all files, so
+    one with only a header leaves a gap.  Unreadable files are logged and
     skipped.  Returns the number of files published.
     """
-    lines = read_lines(spark, parts_dir, skip_unreadable=True)
-    return publish_files(spark, replay_rows(lines), topic, pause=pause)
+    lines = validate.data_lines(read_placed(spark, parts_dir, skip_unreadable=True))
+    messages = lines.select("step", "pos", *LINE_KEYS, F.substring_index("line", ",", 1).alias("msg_key"), F.col("line").alias("msg_value"))
+    stage = session.run_folder(spark, "replay-stage")
+    messages.write.partitionBy("step").parquet(stage)
+    return release(spark, stage, topic, pause=pause)
 
 
 def anomalies_from_files(

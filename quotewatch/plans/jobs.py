@@ -302,7 +302,7 @@ def alert_feed(spark: SparkSession, folder: str, topic_path: str | None = None)
 def _loaded_store(spark: SparkSession, folder: str, store_path: str | None) -> bar_store.BarStore:
     """A bar table holding the stored bars (loaded when the table is new)."""
     store = bar_store.BarStore(spark, _scratch(spark, "bar-store", store_path))
-    if not store.versions():
+    if not store.live_versions():
         store.upsert(table(spark, folder, "bar_store"))
     return store
 

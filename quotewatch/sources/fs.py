@@ -6,6 +6,8 @@ stores, local), which plain ``os`` calls would not.
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -53,3 +55,24 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs.mkdirs(d.getParent())
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears at ``path`` with all of its text or not at all."""
+    unfinished = f"{path.rpartition('/')[0]}/_unfinished-{uuid.uuid4().hex}"
+    fs, p = _fs(spark, unfinished)
+    out = fs.create(p)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+    rename(spark, unfinished, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

@@ -17,21 +17,31 @@ file that only one of them can create.  ``compact`` folds the committed
 versions into one.  Its rows remember which versions their title and measures
 came from, so a version with a lower number that commits later still takes its
 place in the order, and reading a folded version twice changes nothing.
+
+Each compaction ends with a new list of the versions that make up the table,
+which appears whole or not at all.  A read opens the newest list and looks up
+only the versions claimed since, however many were written before.  Two
+compactions at once may list different versions, but either list gives the
+same content.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.lookup import bounded_broadcast
 from ..schemas import BAR, BAR_COLUMNS, BAR_KEY, MEASURES
 from . import fs
 
 #: The versions that a folded row's title and measures came from; null in rows of a plain upsert.
 ORIGIN = [T.StructField("title_from", T.LongType()), T.StructField("measures_from", T.LongType())]
 STORED = T.StructType(BAR.fields + ORIGIN + [T.StructField("version", T.LongType())])
-_FOLDED = "_folded="
+#: A table without a list yet: live versions, claimed ones that may still commit, and the first number that isn't claimed.
+_NEW = {"versions": [], "open": [], "next": 0}
 
 
 class BarStore:
@@ -51,17 +61,26 @@ class BarStore:
             fs.mkdirs(self.spark, self.path)
 
     def versions(self) -> list[int]:
-        return sorted(
-            int(n.split("=", 1)[1]) for n in fs.list_names(self.spark, self.path) if n.startswith("version=")
-        )
+        """All versions ever begun, from the names in the table's folder."""
+        names = fs.list_names(self.spark, self.path)
+        return sorted(int(n.removeprefix("version=")) for n in names if n.startswith("version="))
+
+    def _listed(self) -> dict:
+        """The newest list of versions."""
+        lists = [int(n) for n in fs.list_names(self.spark, f"{self.path}/_lists") if n.isdigit()]
+        return json.loads(fs.read_text(self.spark, f"{self.path}/_lists/{max(lists)}")) if lists else _NEW
+
+    def _claimed(self, first: int) -> int:
+        """The lowest number from ``first`` on that no writer has claimed; they are claimed in order."""
+        while fs.exists(self.spark, f"{self.path}/_claims/{first}"):
+            first += 1
+        return first
 
     def live_versions(self) -> list[int]:
         """Committed versions that no compaction has replaced."""
-        names = fs.list_names(self.spark, self.path)
-        runs = [n[len(_FOLDED):].split("-") for n in names if n.startswith(_FOLDED)]
-        folded = {v for first, last in runs for v in range(int(first), int(last) + 1)}
-        found = [int(n.split("=", 1)[1]) for n in names if n.startswith("version=")]
-        return sorted(v for v in found if v not in folded and self.committed(v))
+        known = self._listed()
+        since = [*known["open"], *range(known["next"], self._claimed(known["next"]))]
+        return sorted([*known["versions"], *filter(self.committed, since)])
 
     def committed(self, version: int) -> bool:
         return fs.exists(self.spark, f"{self.path}/version={version}/_SUCCESS")
@@ -69,7 +88,7 @@ class BarStore:
     # -- writes -----------------------------------------------------------
     def claim(self) -> int:
         """A version number that no other writer has or gets."""
-        v = max(self.versions(), default=-1) + 1
+        v = self._claimed(self._listed()["next"])
         while not fs.create_new(self.spark, f"{self.path}/_claims/{v}"):
             v += 1
         return v
@@ -82,14 +101,47 @@ class BarStore:
         rows.write.mode("overwrite").parquet(f"{self.path}/version={v}")
         return v
 
+    def load(self, rows: DataFrame) -> None:
+        """Take over upserts kept as ``rows`` (bar columns and their ``version``), while no other job writes.
+
+        They are stored together, each row with the number of its upsert, so
+        that thousands of small upserts don't become as many folders.  Later
+        upserts get higher numbers.
+        """
+        self.create_if_absent()
+        known, live = self._listed(), self.live_versions()
+        v = max(known["next"], rows.agg(F.max("version")).first()[0] or 0)
+        origin = [F.col("version").cast("bigint").alias(f.name) for f in ORIGIN]
+        rows.select(*[F.col(c).cast(BAR[c].dataType) for c in BAR_COLUMNS], *origin).write.parquet(f"{self.path}/version={v}")
+        self._list([*live, v], known["open"], v + 1)
+
+    def _list(self, versions: list[int], open_versions: list[int], following: int) -> None:
+        text = json.dumps({"versions": versions, "open": open_versions, "next": following})
+        fs.write_text(self.spark, f"{self.path}/_lists/{following}", text)
+
     def compact(self) -> int:
-        """Fold the committed versions into a new one and mark them as replaced."""
+        """Fold the committed versions into a new one and list it in their place."""
         self.create_if_absent()
-        replaced = self.live_versions()
+        known, replaced = self._listed(), self.live_versions()
         v = self.claim()
         _folded(self._raw(replaced)).write.mode("overwrite").parquet(f"{self.path}/version={v}")
-        for first, last in _runs(replaced):
-            fs.mkdirs(self.spark, f"{self.path}/{_FOLDED}{first}-{last}")
+        uncommitted = {*known["open"], *range(known["next"], v)}.difference(replaced)
+        self._list([v], sorted(uncommitted), v + 1)
+        return v
+
+    def refresh_titles(self, titles: DataFrame) -> int:
+        """Replace stored titles by those of ``titles`` (stock_id, title); other symbols keep theirs.
+
+        Only bars whose title changes are written.  Upserts keep a title's
+        earliest version, so a refreshed title counts as older than all of
+        them, and than the refreshes before it.  The measures keep their place.
+        """
+        v = self.claim()
+        stored = _folded(self.rows())
+        new = bounded_broadcast(titles.select("stock_id", F.col("title").alias("__new")))
+        changed = stored.join(new, "stock_id").filter(~F.col("title").eqNullSafe(F.col("__new")))
+        changed = changed.withColumns({"title": F.col("__new"), "title_from": F.lit(-1 - v).cast("bigint")})
+        changed.select(*BAR_COLUMNS, *[f.name for f in ORIGIN]).write.mode("overwrite").parquet(f"{self.path}/version={v}")
         return v
 
     # -- reads ------------------------------------------------------------
@@ -108,13 +160,6 @@ class BarStore:
         return merge_versions(self.rows())
 
 
-def _runs(numbers: list[int]) -> list[tuple[int, int]]:
-    """Ascending ``numbers`` as (first, last) of each gapless run."""
-    firsts = [n for i, n in enumerate(numbers) if i == 0 or numbers[i - 1] != n - 1]
-    lasts = [n for i, n in enumerate(numbers) if i == len(numbers) - 1 or numbers[i + 1] != n + 1]
-    return list(zip(firsts, lasts))
-
-
 def _folded(raw: DataFrame) -> DataFrame:
     """Per key: title of the earliest version and measures of the latest, with those versions."""
     title_from = F.coalesce("title_from", "version")

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["quotes", "quote_lines", "quote_messages", "symbol_lines", "bar_store", "alert_messages"]
+TABLES = ["quotes", "quote_lines", "quote_messages", "symbol_lines", "bar_store", "alert_messages", "bar_versions"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

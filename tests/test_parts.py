@@ -81,3 +81,33 @@ def test_replayed_part_folder_matches_replayed_lines(spark, data_root, tmp_path)
     # Steps follow the order of the files.
     steps = [row[-1] for row in got]
     assert steps == sorted(steps)
+
+
+def test_files_in_many_splits_are_numbered_without_moving_their_text(spark, tmp_path):
+    """Part files made up for the test: one long, one with only a header, one with blank lines."""
+    from quotewatch.sources.parts import read_placed
+
+    texts = {"a.csv": ["head"], "b.csv": ["head", *(f"{n},{'x' * (n % 90)}" for n in range(900))], "sub/c.csv": ["head", "", "", "last"]}
+    for name, lines in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("".join(line + "\n" for line in lines))
+    # Small splits, without merging several of them into one task.
+    options = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}
+    kept = {k: spark.conf.get(k) for k in options}
+    for k, v in options.items():
+        spark.conf.set(k, v)
+    try:
+        found = read_placed(spark, str(tmp_path), name_only=True)
+        assert found.rdd.getNumPartitions() > 10
+        rows = [tuple(r) for r in found.collect()]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    want, pos = [], 0
+    for step, (name, lines) in enumerate(texts.items(), 1):
+        want += [(name.split("/")[-1], n, line, step, pos + n) for n, line in enumerate(lines)]
+        pos += len(lines) - 1
+    assert sorted(rows) == sorted(want)
+    moved = [line for line in plan.splitlines() if "Exchange" in line and "line#" in line]
+    assert not moved
