@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from ..functions import numbers as N
 from ..functions.windows import window_start_ms
-from ..schemas import BAR_DAYS
+from ..schemas import BAR_DAYS, BAR_KEY, MEASURES
 from . import halving
+from .lookup import bounded_broadcast
 
 
 def period_bars(quotes: DataFrame, days: int = BAR_DAYS) -> DataFrame:
@@ -48,6 +49,7 @@ def period_bars_literal(
     days: int = BAR_DAYS,
     typed32: bool = False,
     copies_share_order: bool = True,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """As-written bars: ``close, low, high`` FLOAT and ``volume`` INT.
 
@@ -55,7 +57,8 @@ def period_bars_literal(
     quotes, ``file, line_no`` for part files).  With ``typed32`` the prices
     are already 32-bit floats and volume a saturated int; otherwise they are
     rounded here.  ``copies_share_order`` says rows with equal order values
-    are identical re-deliveries.
+    are identical re-deliveries.  With ``stored``, the bars so far (bar columns),
+    the quotes go on from them, and the bars that they change are returned.
     """
     if typed32:
         close, low, high, vol = F.col("close"), F.col("low"), F.col("high"), F.col("volume")
@@ -71,4 +74,14 @@ def period_bars_literal(
         high.alias("high"),
         vol.alias("volume"),
     )
-    return halving.fold_bars(rows, ["window_start", "stock_id"], order, copies_share_order=copies_share_order)
+    if stored is None:
+        return halving.fold_bars(rows, BAR_KEY, order, copies_share_order)
+    touched = bounded_broadcast(rows.select(*BAR_KEY).distinct())
+    stored = stored.join(touched, BAR_KEY, "left_semi").select(*BAR_KEY, *[F.col(m).cast("float").alias(m) for m in MEASURES[:-1]], "volume")
+    fresh = halving.fold_bars(rows, BAR_KEY, order, copies_share_order, stored)
+    both = fresh.alias("f").join(stored.alias("s"), BAR_KEY, "left")
+    total = F.col("f.volume").cast("bigint") + F.coalesce("s.volume", F.lit(0))
+    return both.select(
+        *BAR_KEY, "f.close", F.least("f.low", "s.low").alias("low"), F.greatest("f.high", "s.high").alias("high"),
+        N.wrapped_int(F.pmod(total, F.lit(65536)), F.shiftright(total, 16)).alias("volume"),
+    )

@@ -236,19 +236,35 @@ def test_late_quotes_and_bars_hold_every_quote_once(spark, tmp_path):
     assert bars.agg(F.sum("volume")).first()[0] == 200 - len(found)
 
 
-def test_literal_bars_count_old_quotes_before_the_first_watermark():
-    """A quote of 1905, made up for the test."""
-    import pandas as pd
+def test_literal_bars_go_on_from_batch_to_batch(spark, tmp_path):
+    """Quotes made up for the test, one symbol of 1905, with volumes beyond 32 bits and a batch that comes twice."""
+    from compare import same_rows
 
-    from quotewatch.functions.windows import width_ms
-    from quotewatch.streaming import pipeline
-
-    class State:
-        hasTimedOut = exists = False
-        getCurrentWatermarkMs = staticmethod(lambda: 0)
-        update = setTimeoutDuration = staticmethod(lambda value: None)
+    from quotewatch.operators import bars
+    from quotewatch.sources.store import BarStore
+    from quotewatch.streaming.pipeline import bar_upsert_writer
+
+    rows = [
+        (dt.datetime(1905 if n % 3 else 2020, 3, 1 + n % 28), float(n * n % 97) - 3, float(n % 7) - 2, float(n % 90), 900_000_000 + n, f"S{n % 3}", n)
+        for n in range(300)
+    ]
+    quotes = spark.createDataFrame(rows, "date timestamp, close double, low double, high double, volume bigint, stock_id string, seq bigint")
+    store = BarStore(spark, str(tmp_path / "bars"))
+    side = spark.createDataFrame([("S1", "One")], "stock_id string, title string")
+    write = bar_upsert_writer(store, side, str(tmp_path / "checkpoint"), compact_every=2, literal=True)
+    for batch in (0, 1, 1, 2):
+        write(quotes.filter(F.floor(F.col("seq") / 110) == batch), batch)
+    columns = ["window_start", "stock_id", "close", "low", "high", "volume"]
+    want = bars.period_bars_literal(quotes, ["seq"]).select(columns)
+    ok, msg = same_rows([tuple(r) for r in store.read().select(columns).collect()], [tuple(r) for r in want.collect()])
+    assert ok, msg
+
+
+def test_literal_stream_runs_no_python(spark, tmp_path):
+    """One quote made up for the test."""
+    from quotewatch.operators import bars
 
-    start = int(dt.datetime(1905, 3, 1, tzinfo=dt.timezone.utc).timestamp() * 1000)
-    rows = pd.DataFrame({"seq": [1], "close": [4.0], "low": [3.0], "high": [5.0], "volume": [7]})
-    bars = list(pipeline._fold_window(width_ms(30))(("ABC", start), iter([rows]), State()))
-    assert [(b["close"][0], b["high"][0], b["volume"][0]) for b in bars] == [(2.0, 5.0, 7)]
+    quotes = spark.createDataFrame([(dt.datetime(2020, 1, 1), 1.0, 1.0, 1.0, 1, "A", 1)], "date timestamp, close double, low double, high double, volume bigint, stock_id string, seq bigint")
+    stored = spark.createDataFrame([], "window_start bigint, stock_id string, close double, low double, high double, volume bigint")
+    plan = bars.period_bars_literal(quotes, ["seq"], stored=stored)._jdf.queryExecution().toString()
+    assert "Python" not in plan.replace("PythonRDD", "") and "Pandas" not in plan
