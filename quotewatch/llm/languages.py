@@ -22,7 +22,6 @@ UNKNOWN = "und"
 #: Characters handled at once, which bounds the memory of very long texts.
 SLICE = 1 << 20
 
-_LETTER = re.compile(r"[^\W\d_]")
 _MIX = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], np.uint32)
 
 
@@ -48,7 +47,7 @@ class LanguageModel:
 
     def shares(self, text: str | None, penalty: float = 12.0, rounds: int = 15) -> dict[str, float]:
         """The languages of ``text`` and their shares, which add up to 1; none without a letter."""
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return {}
         counts = trigram_counts(text)
         used = np.flatnonzero(counts)

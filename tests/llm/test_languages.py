@@ -26,3 +26,13 @@ def test_odd_rows(odd_docs, no_docs):
     assert without == {3, 4, 5, None} or without == {3, 4, 5, None, 8} - {8}
     assert all(r.lang_pred == "und" and r.score == 0 for r in identify(odd_docs, learn(no_docs)).collect())
     assert identify(no_docs, model).count() == 0
+
+
+def test_numbers_and_marks_are_no_letters():
+    import numpy as np
+
+    from quotewatch.llm.languages import BUCKETS, LanguageModel
+
+    model = LanguageModel(["en"], np.ones((1, BUCKETS)))
+    assert all(model.shares(text) == {} for text in (None, "", "½ ²", "12 _ ...", "́", "Ⅷ"))
+    assert model.shares("½ é") == {"en": 1.0}
