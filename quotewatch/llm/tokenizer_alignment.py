@@ -13,6 +13,7 @@ that begin at a byte where tokens of both end.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -71,12 +72,12 @@ def links_and_cuts(a_ends: np.ndarray, b_ends: np.ndarray, document_ends: np.nda
 class Speller:
     """Ids of the tokens that spell a text with a space before it.
 
-    ``encode`` gives the ids of a text with that space, and ``tokens`` the
-    bytes of each id.
+    ``encode`` gives the ids of a text with that space, as bytes if the tokens
+    always spell it, else as a list.  ``tokens`` are the bytes of each id.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], tokens: list[bytes], exact: bool):
-        self.encode, self.tokens, self.exact = encode, tokens, exact
+    def __init__(self, encode: Callable[[str], bytes | list[int]], tokens: list[bytes]):
+        self.encode, self.tokens = encode, tokens
         self.sizes = np.array([len(token) for token in tokens])
 
     def ids(self, text: str) -> bytes:
@@ -84,9 +85,9 @@ class Speller:
         if not text:
             return b""
         ids = self.encode(text)
-        if self.exact or b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())) == b" " + text.encode():
+        if isinstance(ids, bytes):
             return ids
-        return b""
+        return array("I", ids).tobytes() if b"".join(map(self.tokens.__getitem__, ids)) == b" " + text.encode() else b""
 
 
 @lru_cache(maxsize=4)
@@ -94,13 +95,13 @@ def speller(path: str) -> Speller:
     """This process's speller for a byte-level BPE file (.json) or a sentencepiece model (.model)."""
     if path.endswith(".json"):
         ranks = rank_encoder(path)
-        return Speller(lambda text: ranks.encode(" " + text, special=False), ranks.tokens, exact=True)
+        return Speller(lambda text: ranks.encode(" " + text, special=False), ranks.tokens)
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     tokens = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-    return Speller(lambda text: np.array(model.encode(text), "<u4").tobytes(), tokens, exact=False)
+    return Speller(model.encode, tokens)
 
 
 class Alignment:
@@ -133,11 +134,10 @@ class Alignment:
         ends[self.a_cut], ends[len(self.a) + self.b_cut] = 1, 2
         written = np.empty_like(places)
         written[places] = np.concatenate([self.a, self.b]) * 3 + ends
-        texts = _written(int(max(self.a.max(initial=0), self.b.max(initial=0))))
-        letters = texts[written]
-        there = letters != 0
-        stops = np.append(0, np.cumsum(there.sum(axis=1)))[np.cumsum(self.n_a + self.n_b)]
-        data = letters[there].tobytes().decode("ascii")
+        texts, sizes = _written(int(max(self.a.max(initial=0), self.b.max(initial=0))))
+        letters = texts[written].ravel()
+        stops = np.append(0, np.cumsum(sizes[written]))[np.cumsum(self.n_a + self.n_b)]
+        data = letters[letters != 0].tobytes().decode("ascii")
         return [data[start : max(start, stop - 1)] for start, stop in pairwise([0, *stops.tolist()])]
 
     def pairs(self, n_b_ids: int) -> tuple[np.ndarray, ...]:
@@ -150,10 +150,13 @@ class Alignment:
 
 
 @lru_cache(maxsize=2)
-def _written(largest: int) -> np.ndarray:
-    """The letters of each id up to ``largest`` inside a group, as its last A token and as its last token; 0 fills them up."""
+def _written(largest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The letters of each id up to ``largest`` inside a group, as its last A token and as its last token, and their number.
+
+    Zeros fill them up.
+    """
     texts = np.array([f"{i}{mark}".encode() for i in range(largest + 1) for mark in ",|;"])
-    return texts.view(np.uint8).reshape(len(texts), -1)
+    return texts.view(np.uint8).reshape(len(texts), -1), np.char.str_len(texts)
 
 
 TABLE = """block bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string,
