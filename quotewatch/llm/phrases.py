@@ -31,7 +31,7 @@ BUDGET = 1_000_000
 #: Groups there may be; beyond, the budget grows, so that the list of split prefixes stays small.
 MOST_GROUPS = 1_000_000
 #: Characters of text that a task splits into words at a time.
-PART = 8_000_000
+PART = 4_000_000
 
 _ENDS = b".,;:!?\n\v\f\r"
 #: Upper case to lower case, all ends of pieces to full stops, tabs to spaces.
