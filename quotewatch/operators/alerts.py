@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 RESULT_PATTERN = r"^Result\((-?[0-9]+),(-?[0-9]+),([^,]*),(.*),([^,]*),([^,]*),([^,]*)\)$"
 QUOTE_PATTERN = (
@@ -67,3 +68,63 @@ def tapped_quotes(messages: DataFrame, keep: list[str], value: str = "msg_value"
         _nullable(g(11)).try_cast("bigint").alias("volume"),
         g(12).alias("stock_id"),
     )
+
+
+#: An alert as last published: values and place of its latest message, and how many messages it has had.
+_LATEST = T.StructType(
+    [
+        T.StructField("msg_time", T.TimestampType()),
+        T.StructField("msg_partition", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("min_low", T.DoubleType()),
+        T.StructField("max_high", T.DoubleType()),
+        T.StructField("fluctuation", T.DoubleType()),
+    ]
+)
+LATEST_ALERT = T.StructType(
+    [
+        T.StructField("window_start", T.LongType()),
+        T.StructField("window_end", T.LongType()),
+        T.StructField("stock_id", T.StringType()),
+        T.StructField("latest", _LATEST),
+        T.StructField("messages", T.LongType()),
+    ]
+)
+_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def range_alerts(messages: DataFrame) -> DataFrame:
+    """A row of ``LATEST_ALERT`` for each message that is a whole range alert.
+
+    Texts with a bound that isn't a 64-bit integer or a measure that isn't a
+    finite number are left out.
+    """
+    text = F.col("msg_value")
+    inner = F.split(F.substring(text, 8, F.length(text) - 8), ",", -1)
+    whole = messages.filter(text.startswith("Result(") & text.endswith(")")).withColumn("p", inner).filter(F.size("p") >= 7)
+    p, size = F.col("p"), F.size("p")
+
+    def bound(i: int) -> Column:
+        return F.when(p[i].rlike(r"\A-?[0-9]+\z"), p[i].try_cast("bigint"))
+
+    def measure(from_end: int) -> Column:
+        value = F.element_at(p, -from_end)
+        number = F.when(value.rlike(_DECIMAL), value.try_cast("double"))
+        return F.when(F.abs(number) < float("inf"), number)
+
+    typed = whole.select(
+        bound(0).alias("window_start"), bound(1).alias("window_end"), p[2].alias("stock_id"),
+        "msg_time", "msg_partition", "msg_offset",
+        _nullable(F.array_join(F.slice(p, F.lit(4), size - 6), ",")).alias("title"),
+        measure(3).alias("min_low"), measure(2).alias("max_high"), measure(1).alias("fluctuation"),
+    )
+    typed = typed.dropna(subset=["window_start", "window_end", "min_low", "max_high", "fluctuation"])
+    latest = F.struct(*_LATEST.names).alias("latest")
+    return typed.select("window_start", "window_end", "stock_id", latest, F.lit(1).cast("bigint").alias("messages"))
+
+
+def merge_alerts(rows: DataFrame) -> DataFrame:
+    """One row per window and symbol: the latest message's values and the number of messages."""
+    # Messages differ in time, partition or offset, so the values behind them never decide.
+    return rows.groupBy("window_start", "window_end", "stock_id").agg(F.max("latest").alias("latest"), F.sum("messages").alias("messages"))

@@ -22,6 +22,17 @@ from . import halving
 from .lookup import bounded_broadcast
 
 
+def counted_bars(quotes: DataFrame, copies: str, days: int = BAR_DAYS) -> DataFrame:
+    """The bars of ``period_bars`` if each quote stood there as often as its column ``copies`` says."""
+    n = F.col(copies)
+    return quotes.groupBy(window_start_ms("date", days).alias("window_start"), "stock_id").agg(
+        (F.sum(F.col("close") * n) / F.sum(n)).alias("close"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        F.sum(F.col("volume") * n).cast("bigint").alias("volume"),
+    )
+
+
 def period_bars(quotes: DataFrame, days: int = BAR_DAYS) -> DataFrame:
     """``window_start, stock_id, close, low, high, volume`` per symbol and window."""
     return (

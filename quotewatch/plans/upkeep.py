@@ -9,10 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import session
 from ..functions.text import alert_text
-from ..operators import outcomes, ranges, repair
+from ..operators import outcomes, ranges, repair, validate
+from ..operators.bars import counted_bars
+from ..operators.lookup import attach_titles
+from ..operators.resend import unsent_lines
 from ..schemas import ANOMALY_COLUMNS, BAR_COLUMNS
 from ..sources.store import BarStore
 from ..sources.tables import table
@@ -75,3 +79,35 @@ def bar_store_compaction(spark: SparkSession, folder: str, store_path: str | Non
         store.load(table(spark, folder, "bar_versions"))
     store.compact()
     return store.read()
+
+
+def rebuild_bars(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
+    """The bar table built anew from the part files and the quote topic together.
+
+    A replay copies lines to the topic unchanged, so a text found in both is one
+    quote.  Each text counts as often as the source with more copies holds it.
+    """
+    lines = validate.data_lines(table(spark, folder, "quote_lines")).select("line", F.lit(1).alias("in_files"), F.lit(0).alias("in_topic"))
+    messages = table(spark, folder, "quote_messages").select(F.col("msg_value").alias("line"), F.lit(0).alias("in_files"), F.lit(1).alias("in_topic"))
+    texts = lines.unionByName(messages).groupBy("line").agg(F.greatest(F.sum("in_files"), F.sum("in_topic")).alias("copies"))
+    counted = validate.accepted(validate.check_lines(texts), ["copies"])
+    store = BarStore(spark, store_path or session.run_folder(spark, "bar-store"))
+    store.replace(attach_titles(counted_bars(counted, "copies"), titles(spark, folder)))
+    return store.read()
+
+
+def resume_replay(spark: SparkSession, folder: str, topic_path: str | None = None, pause: float = 0.0) -> DataFrame:
+    """Publish the lines of the part files that the quote topic doesn't hold yet, one file per step.
+
+    A new topic first gets the messages of ``quote_messages``.  Returns the
+    messages sent now.
+    """
+    from ..streaming.replay import publish_files
+
+    topic = FileTopic(spark, topic_path or session.run_folder(spark, "quote-topic"))
+    if not topic.last_steps():
+        topic.publish(table(spark, folder, "quote_messages").select(*MESSAGE.names))
+    first = topic.next_step()
+    publish_files(spark, unsent_lines(table(spark, folder, "quote_lines"), topic.read(MESSAGE)), topic, pause)
+    sent = T.StructType.fromDDL("file STRING, line_no BIGINT, msg_key STRING, msg_value STRING")
+    return topic.read(sent).filter((F.col("writer") == topic.writer) & (F.col("step") >= first)).select(*sent.names)

@@ -115,6 +115,17 @@ class BarStore:
         rows.select(*[F.col(c).cast(BAR[c].dataType) for c in BAR_COLUMNS], *origin).write.parquet(f"{self.path}/version={v}")
         self._list([*live, v], known["open"], v + 1)
 
+    def replace(self, bars: DataFrame) -> None:
+        """Make ``bars`` (bar columns, unique keys) the table's whole content, while no other job writes.
+
+        The new version isn't claimed, so reads don't see it before the list that names it alone.
+        """
+        self.create_if_absent()
+        v = self._claimed(self._listed()["next"])
+        rows = bars.select(*[F.col(c).cast(BAR[c].dataType) for c in BAR_COLUMNS])
+        rows.write.mode("overwrite").parquet(f"{self.path}/version={v}")
+        self._list([v], [], v + 1)
+
     def _list(self, versions: list[int], open_versions: list[int], following: int) -> None:
         text = json.dumps({"versions": versions, "open": open_versions, "next": following})
         fs.write_text(self.spark, f"{self.path}/_lists/{following}", text)

@@ -138,3 +138,40 @@ def test_compaction_in_steps_and_beside_an_upsert(spark, data_root, tmp_path):
     assert len(rows(store.read())) == len(want) + 1
     # A reader that began before sees the table as it was.
     assert reader.select("window_start", "stock_id").distinct().count() == len(want)
+
+
+def test_resumed_replay_sends_each_line_once(spark, folder, tmp_path):
+    topic = FileTopic(spark, str(tmp_path / "topic"))
+    sent = upkeep.resume_replay(spark, folder, topic.path).collect()
+    assert sent
+    held = topic.read().groupBy("msg_value").agg(F.count("*").alias("held"))
+    due = spark.read.parquet(f"{folder}/quote_lines.parquet").filter("line_no > 0").groupBy(F.col("line").alias("msg_value")).agg(F.count("*").alias("due"))
+    assert due.join(held, "msg_value", "left").filter("coalesce(held, 0) < due").count() == 0
+    assert upkeep.resume_replay(spark, folder, topic.path).count() == 0
+
+
+def test_resumed_replay_of_a_text_with_most_lines(spark, tmp_path):
+    """Lines made up for the test; one text stands on most of them, and half of its copies were sent."""
+    lines = [(f"part-{n // 100}", n % 100, "same" if n % 5 else f"line {n}") for n in range(500)]
+    spark.createDataFrame(lines, "file string, line_no bigint, line string").write.parquet(str(tmp_path / "quote_lines.parquet"))
+    messages = [(0, n, "same", "same") for n in range(200)] + [(0, 200, "x", "line 35"), (0, 201, "x", "other")]
+    spark.createDataFrame(messages, "msg_partition int, msg_offset bigint, msg_key string, msg_value string").write.parquet(str(tmp_path / "quote_messages.parquet"))
+    due = [l for l in lines if l[1] > 0]
+    want = [l for l in due if l[2] not in ("same", "line 35")] + [l for l in due if l[2] == "same"][200:]
+    got = upkeep.resume_replay(spark, str(tmp_path)).collect()
+    assert sorted((r.file, r.line_no, r.msg_value) for r in got) == sorted(want)
+
+
+def test_rebuilt_bars_do_not_count_replayed_lines_twice(spark, folder, tmp_path):
+    """With an empty topic, and with one that holds every line, the bars are those of the part files."""
+    want = [tuple(r) for r in jobs.bars_from_lines(spark, folder).select(*BAR_COLUMNS).collect()]
+    lines = spark.read.parquet(f"{folder}/quote_lines.parquet")
+    symbols = spark.read.parquet(f"{folder}/symbol_lines.parquet")
+    store = BarStore(spark, str(tmp_path / "bars"))
+    store.upsert(bar(spark, "GONE", "t", 1.0))
+    for name, held in (("empty", "false"), ("all", "line_no > 0")):
+        place = str(tmp_path / name)
+        lines.write.parquet(f"{place}/quote_lines.parquet")
+        symbols.write.parquet(f"{place}/symbol_lines.parquet")
+        lines.filter(held).select(F.col("line").alias("msg_value")).write.parquet(f"{place}/quote_messages.parquet")
+        close_to(upkeep.rebuild_bars(spark, place, store.path).collect(), want)
