@@ -14,7 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.lookup import bounded_broadcast
 from ..session import run_folder
+from .steps import stored
 from .words import words
 
 #: Parts into which ranks are divided to find where a source reaches its target; done twice.
@@ -61,17 +63,15 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0
     words; a null source is a source of its own.  Rows that repeat an id are
     drawn like other rows.
     """
-    spark = docs.sparkSession
     size = F.size(words(F.col("text"))).cast("bigint")
     sized = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", size.alias("size"), (F.lit(1.0) if importance is None else importance).cast("double").alias("weight"))
-    folder = run_folder(spark, "mix")
-    sized.write.parquet(f"{folder}/sizes")
-    sized = spark.read.parquet(f"{folder}/sizes")
+    folder = run_folder(docs.sparkSession, "mix")
+    sized = stored(sized, f"{folder}/sizes")
 
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("weight")).alias("weighted"))
     targets = source_targets(sources.select("source", "source_size"), weights, most)
     targets = _by_source(targets, sources.select("source", "weighted"))
-    rows = _by_source(sized, targets)
+    rows = _by_source(sized, bounded_broadcast(stored(targets, f"{folder}/targets")))
     copies = F.when(F.col("weighted") > 0, F.least(F.lit(float(most)), F.col("target") * F.col("weight") / F.col("weighted"))).otherwise(0.0)
     rows = rows.withColumn("copies", copies).withColumn("certain", F.floor("copies"))
     chance = F.greatest(F.col("copies") - F.col("certain"), F.lit(1e-12))
@@ -79,17 +79,15 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0
     odds = (draw / (1 - draw)) / (chance / (1 - chance))
     drawable = F.col("certain") < F.lit(most)
     rows = rows.withColumn("rank", F.when(drawable, odds / (1 + odds)))
-    rows.select("doc_id", "text_hash", "source", "size", "source_size", "target", "certain", "rank").write.parquet(f"{folder}/ranked")
-    rows = spark.read.parquet(f"{folder}/ranked")
+    rows = stored(rows.select("doc_id", "text_hash", "source", "size", "source_size", "target", "certain", "rank"), f"{folder}/ranked")
 
     wanted = rows.groupBy("source").agg((F.round(F.first("target")) - F.sum(F.col("size") * F.col("certain"))).alias("wanted"))
-    rows = _by_source(rows, wanted).withColumn("extra", F.lit(0.0)).withColumn("low", F.lit(0.0))
+    rows = _by_source(rows, bounded_broadcast(stored(wanted, f"{folder}/wanted"))).withColumn("extra", F.lit(0.0)).withColumn("low", F.lit(0.0))
     done = []
     for level in (1, 2):
         part = F.floor((F.col("rank") - F.col("low")) * float(PARTS**level)).cast("int")
         rows = rows.withColumn("part", F.when(F.col("rank").isNull(), PARTS).otherwise(F.least(part, F.lit(PARTS - 1))))
-        last = _last_parts(rows)
-        rows = _by_source(rows, last)
+        rows = _by_source(rows, bounded_broadcast(stored(_last_parts(rows), f"{folder}/last-{level}")))
         inside = F.coalesce(F.col("part") == F.col("last"), F.lit(False))
         taken = F.when((F.col("part") < F.col("last")) & F.col("rank").isNotNull(), F.col("size").cast("double")).otherwise(0.0)
         done.append(rows.filter(~inside).withColumn("extra", taken))
