@@ -11,10 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.lookup import bounded_broadcast
+from ..session import run_folder
+from .steps import stored
 from .words import SPACE, words
 
 SYMBOLS = "[#*$%&|<>]"
-#: Hash bits above a word's position (up to 2**24 words sort exactly) in ``repeated_starts``.
+#: In texts of up to this many words, a window's hash and position are sorted as one number.
 PLACE = 1 << 24
 #: Characters at the start and the end of a line by which an edited copy of it is known.
 END = 24
@@ -49,8 +52,9 @@ def _bound(value: Column, use) -> Column:
 def repeated_words(found: Column) -> Column:
     """How many of the words ``found`` lie in three-word windows that occur twice or more.
 
-    Windows are sorted by a hash with their position in its low bits; equal
-    neighbours are compared word by word.
+    Windows are sorted by a hash, then position; equal neighbours are compared
+    word by word.  The position lies in the low bits of the hash, or beside it in
+    very long texts, where more bits are needed.
     """
 
     def window(w: Column, i: Column) -> list[Column]:
@@ -58,14 +62,16 @@ def repeated_words(found: Column) -> Column:
 
     def starts(w: Column) -> Column:
         places = F.sequence(F.lit(0), F.size(w) - 3)
-        mark = lambda i: F.xxhash64(*window(w, i)).bitwiseAND(F.lit(-PLACE)).bitwiseOR(i.cast("bigint"))
-        return _bound(F.sort_array(F.transform(places, mark)), lambda s: repeated_starts(w, s))
-
-    def repeated_starts(w: Column, s: Column) -> Column:
-        place = lambda x: x.bitwiseAND(F.lit(PLACE - 1)).cast("int")
-
+        high = lambda x: x.bitwiseAND(F.lit(-PLACE))
+        mark = lambda i: high(F.xxhash64(*window(w, i))).bitwiseOR(i.cast("bigint"))
+        pair = lambda i: F.struct(F.xxhash64(*window(w, i)).alias("hash"), i.alias("place"))
+        short = _bound(F.sort_array(F.transform(places, mark)), lambda s: repeated(w, s, high, lambda x: x.bitwiseAND(F.lit(PLACE - 1)).cast("int")))
+        long = _bound(F.sort_array(F.transform(places, pair)), lambda s: repeated(w, s, lambda x: x["hash"], lambda x: x["place"]))
+        return F.when(F.size(w) <= PLACE, short).otherwise(long)
+
+    def repeated(w: Column, s: Column, key, place) -> Column:
         def same(x: Column, i: Column) -> Column:
-            return F.coalesce(F.shiftright(x, 24) == F.shiftright(F.get(s, i), 24), F.lit(False)) & (
+            return F.coalesce(key(x) == key(F.get(s, i)), F.lit(False)) & (
                 F.array(*window(w, place(x))) == F.array(*window(w, place(F.get(s, i))))
             )
 
@@ -131,12 +137,14 @@ def shared_lines(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     places = places.groupBy("host", "text_hash").agg(F.sort_array(F.collect_set(F.floor(F.col("place") / 3).cast("int"))).alias("places"))
     rows = texts.join(places, ["host", "text_hash"]).select("host", "text_hash", F.inline(_in_context(F.col("lines"), F.col("places"))))
     in_texts = rows.groupBy("host", "line", "text_hash").agg(F.min("around").alias("around"), F.sum("n_words").alias("n_words"))
+    folder = run_folder(docs.sparkSession, "shared-lines")
+    in_texts = stored(in_texts, f"{folder}/in-texts")
     common = frequent(
         in_texts.groupBy("host", "line", "around").agg(F.count("*").alias("n"))
         .groupBy("host", "line").agg(F.sum("n").alias("n_docs"), F.count("*").alias("n_contexts"))
         .filter(F.col("n_contexts") >= limits.line_contexts * F.col("n_docs"))
     ).select("host", "line")
-    found = in_texts.join(common, ["host", "line"]).groupBy("host", "text_hash")
+    found = in_texts.join(bounded_broadcast(stored(common, f"{folder}/common")), ["host", "line"]).groupBy("host", "text_hash")
     return found.agg(F.collect_set("line").alias("lines"), F.sum("n_words").cast("bigint").alias("n_removed"))
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from quotewatch.llm import line_rules
 from quotewatch.llm.line_rules import Limits, cleaned, judged
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -28,13 +29,21 @@ def counts(text):
 
 @pytest.mark.parametrize("docs", ["odd_docs", "small_docs", "no_docs"])
 def test_counts(request, docs):
-    docs = request.getfixturevalue(docs)
+    check_counts(request.getfixturevalue(docs))
+
+
+def check_counts(docs):
     found = judged(docs)
     rows = [(r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) for r in found.collect()]
     expected = [(i, *counts(text)) for i, text in docs.select("doc_id", "text").collect()]
     assert sorted(rows, key=str) == sorted(expected, key=str)
 
 
+def test_counts_of_texts_with_more_words_than_fit_beside_a_hash(monkeypatch, odd_docs):
+    monkeypatch.setattr(line_rules, "PLACE", 16)
+    check_counts(odd_docs)
+
+
 def test_boilerplate_goes_and_copies_stay(spark):
     """Texts made up for the test: a banner among different lines, a mostly boilerplate text, and copies."""
     letters = str.maketrans("0123456789", "abcdefghij")
