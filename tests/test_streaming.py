@@ -2,9 +2,16 @@
 
 import datetime as dt
 
+from compare import same_rows
 from pyspark.sql import functions as F
 
+from quotewatch.functions.text import alert_text, quote_text
+from quotewatch.functions.windows import window_end_ms, window_start_ms
+from quotewatch.operators import bars, ranges, validate
 from quotewatch.plans import jobs
+from quotewatch.schemas import ANOMALY_COLUMNS, QUOTE_FIELDS
+from quotewatch.sources.store import BarStore, merge
+from quotewatch.sources.topic import FileTopic
 from quotewatch.streaming import jobs as stream
 
 
@@ -43,17 +50,65 @@ def test_restart_equals_uninterrupted_run(spark, data_root):
     assert a == b
 
 
-def test_stream_anomalies_are_closed_batch_anomalies(spark, data_root):
+def closed_alerts(quotes, titles):
+    """The alerts of a stream that read ``quotes`` step by step (``step`` from 0).
+
+    A step leaves out quotes whose window ends a day or more before the greatest
+    date of the steps up to the last but one.
+    """
+    day = 86_400_000
+    dates = {r.step: r.last for r in quotes.groupBy("step").agg(F.max(F.unix_millis("date")).alias("last")).collect()}
+    closed = [(n, max([d for m, d in dates.items() if m < n - 1], default=-(2**60)) - day) for n in dates]
+    closed = quotes.sparkSession.createDataFrame(closed, "step int, closed bigint")
+    counted = quotes.join(closed, "step").filter(window_end_ms(window_start_ms("date", 7), 7) > F.col("closed"))
+    return ranges.anomalies(ranges.price_ranges(counted), titles).filter(F.col("window_end") <= max(dates.values()) - day)
+
+
+def equal(got, want):
+    ok, msg = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.select(got.columns).collect()])
+    assert ok, msg
+
+
+def test_stream_anomalies_row_by_row(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.01"
-    got = {(r.window_start, r.stock_id) for r in stream.stream_anomalies(spark, folder).collect()}
-    q = spark.read.parquet(f"{folder}/quotes.parquet")
-    last = q.agg(F.max("date")).first()[0]
-    limit_ms = int((last - dt.timedelta(days=1)).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-    batch = {(r.window_start, r.stock_id) for r in jobs.anomalies(spark, folder).collect() if r.window_end <= limit_ms}
-    # Late quotes may only lower a range, so every emitted alert is a batch alert
-    # or a window whose late quotes were dropped; on-time windows all appear.
-    assert got <= batch or len(got - batch) <= len(batch) * 0.01
-    assert len(batch - got) <= len(batch) * 0.05
+    got = stream.stream_anomalies(spark, folder, steps=4, root=str(tmp_path))
+    read = spark.read.parquet(str(tmp_path / "quote-topic"))
+    assert got.count() > 0
+    equal(got, closed_alerts(read, jobs.titles(spark, folder)))
+
+
+def test_replayed_alerts_row_by_row(spark, data_root, tmp_path):
+    lines = spark.read.parquet(f"{data_root}/sf0.01/quote_lines.parquet")
+    files = sorted(r.file for r in lines.select("file").distinct().collect())[-6:]
+    lines.filter(F.col("file").isin(files)).write.parquet(str(tmp_path / "quote_lines.parquet"))
+    spark.read.parquet(f"{data_root}/sf0.01/symbol_lines.parquet").write.parquet(str(tmp_path / "symbol_lines.parquet"))
+    got = stream.stream_replay_alerts(spark, str(tmp_path), root=str(tmp_path / "run"))
+    place = F.create_map(*[F.lit(x) for n, file in enumerate(files) for x in (file, n)])
+    read = jobs.parse_quote_lines(spark, str(tmp_path)).withColumn("step", place[F.col("file")])
+    assert got.count() > 0
+    equal(got, closed_alerts(read, jobs.titles(spark, str(tmp_path))))
+
+
+def test_whole_job_row_by_row(spark, data_root, tmp_path):
+    """Tap texts, bars and alerts of the application against batch computations of them."""
+    folder = f"{data_root}/sf0.001"
+    counts = {r.output: r.rows for r in stream.quote_stream_job(spark, folder, steps=4, root=str(tmp_path)).collect()}
+    topic = spark.read.parquet(str(tmp_path / "quote-topic"))
+    quotes = validate.accepted(validate.check_lines(topic, "msg_value"), ["step"])
+    titles, alerts = jobs.titles(spark, folder), FileTopic(spark, str(tmp_path / "alert-topic"))
+
+    tapped = spark.read.parquet(alerts.as_writer("tap").writer_path).select("msg_value")
+    equal(tapped, quotes.select(quote_text().alias("msg_value")))
+    published = spark.read.parquet(alerts.as_writer("anomalies").writer_path)
+    want = closed_alerts(quotes, titles)
+    equal(published.select(*ANOMALY_COLUMNS, "msg_value"), want.withColumn("msg_value", alert_text()))
+
+    late = spark.read.parquet(str(tmp_path / "checkpoints/late-quotes")).select(*QUOTE_FIELDS)
+    fresh = bars.period_bars(quotes.select(*QUOTE_FIELDS).exceptAll(late))
+    stored = spark.read.parquet(f"{folder}/bar_store.parquet")
+    table = BarStore(spark, str(tmp_path / "bar-store")).read()
+    equal(table, merge(stored, fresh.join(titles, "stock_id", "left")))
+    assert counts == {"alert_topic:tap": tapped.count(), "alert_topic:anomalies": published.count(), "bar_table": table.count()}
 
 
 def test_tap_publishes_every_quote(spark, data_root):
