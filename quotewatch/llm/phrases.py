@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from ..session import run_folder
 from .batches import packed, parts, unpacked
 
+#: Parts into which the phrases of a language are dealt before they are ranked together.
+RANKED = 64
 #: The most words of a phrase.
 DEPTH = 5
 #: Suffixes that a group may have, of some 100 bytes each while its tree is built.
@@ -237,6 +239,9 @@ def collocations(docs: DataFrame, least: int = 100, most: int = 2000, budget: in
     cuts = cuts.join(named, "words").join(totals, "lang")
     score = F.expr("(cast(1000 AS decimal(38, 0)) * a * n) div (cast(l AS decimal(38, 0)) * r)")
     best = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= most)
+    # The best of each part come first, so one task never ranks more than ``RANKED`` * ``most`` phrases of a language.
+    ranked = best.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED)))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= most)
     return ranked.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
