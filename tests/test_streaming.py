@@ -323,3 +323,17 @@ def test_literal_stream_runs_no_python(spark, tmp_path):
     stored = spark.createDataFrame([], "window_start bigint, stock_id string, close double, low double, high double, volume bigint")
     plan = bars.period_bars_literal(quotes, ["seq"], stored=stored)._jdf.queryExecution().toString()
     assert "Python" not in plan.replace("PythonRDD", "") and "Pandas" not in plan
+
+
+def _made_up_parts(spark, folder, files=3, lines=5):
+    """Part files with made-up quotes."""
+    rows = [(f"part-{f}.csv", n, f"2020-01-{f + 1:02d}T00:00:00.000Z,10,{n + 20},5,10,10,100,S{n}" if n else "Date,...") for f in range(files) for n in range(lines)]
+    spark.createDataFrame(rows, "file string, line_no bigint, line string").write.parquet(f"{folder}/quote_lines.parquet")
+    spark.createDataFrame([(0, "1,S1,One")], "line_no bigint, line string").write.parquet(f"{folder}/symbol_lines.parquet")
+
+
+def test_small_steps_have_one_state_partition(spark, tmp_path):
+    _made_up_parts(spark, tmp_path)
+    stream.stream_replay_alerts(spark, str(tmp_path), root=str(tmp_path / "run"))
+    state = tmp_path / "run/checkpoints/alerts/state/0"
+    assert [p.name for p in state.iterdir() if p.name.isdigit()] == ["0"]
