@@ -337,3 +337,12 @@ def test_small_steps_have_one_state_partition(spark, tmp_path):
     stream.stream_replay_alerts(spark, str(tmp_path), root=str(tmp_path / "run"))
     state = tmp_path / "run/checkpoints/alerts/state/0"
     assert [p.name for p in state.iterdir() if p.name.isdigit()] == ["0"]
+
+
+def test_large_step_is_staged_as_several_files(spark, tmp_path):
+    from quotewatch.streaming.replay import stage_by_file
+
+    rows = spark.range(50_000).selectExpr("'part-0.csv' AS file", "id AS line_no", "'text' AS line")
+    assert stage_by_file(spark, rows, str(tmp_path / "stage"), ["line_no"]) == 1
+    assert len(list((tmp_path / "stage/step=0").glob("part-*"))) >= 3
+    assert spark.read.parquet(str(tmp_path / "stage")).agg(F.sum("line_no")).first()[0] == 50_000 * 49_999 // 2
