@@ -15,14 +15,14 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Set
 from hashlib import blake2b
-from heapq import nsmallest
 from html import unescape
-from zlib import crc32
+from zlib import adler32, crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.lookup import bounded_broadcast
 from ..session import run_folder
 from .url_filter import host_of
 
@@ -59,14 +59,34 @@ ASIDE_NAMES = frozenset(
 
 #: Elements whose id may be made from the text of a heading, and which may also hold comments.
 CONTAINERS = frozenset("div section ol ul dl article aside".split())
-#: Word pairs kept of each path of a page, those with the lowest hashes.
-FEATURES = 8
+#: Paths removed from a host at most for them to be sent along with each of its pages.
+FEW_PATHS = 500
 
 
 def _hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
+def _phrase_hash(phrase: bytes) -> int:
+    """64 bits from two checksums, which are much quicker than a digest for millions of short texts."""
+    return (crc32(phrase) - 2**31) << 32 | adler32(phrase)
+
+
+def _phrases(text: str) -> list[bytes]:
+    """Cut ``text`` after each word with an odd number of bytes.
+
+    A text is cut alike wherever it recurs, and a changed word changes only
+    the phrases around it.
+    """
+    found, phrase = [], []
+    for word in text.encode("utf-8", "replace").split():
+        phrase.append(word)
+        if len(word) % 2:
+            found.append(b" ".join(phrase))
+            phrase = []
+    return [*found, b" ".join(phrase)] if phrase else found
+
+
 class Page:
     """The elements of a page and its text, each piece with the element that it stands in.
 
@@ -187,33 +207,31 @@ class Page:
         return " ".join(marked or [text for *_, text in blocks])
 
     def features(self) -> dict[int, tuple[list[int], int]]:
-        """For each path with text: hashes of some word pairs of it, and one of the elements right inside it."""
-        pairs, inside = defaultdict(set), Counter()
+        """For each path with text: hashes of all its phrases, and one of the elements right inside it."""
+        phrases, inside = defaultdict(set), Counter()
         for i, _, text in self.blocks():
-            words = text.split()
-            pairs[self.paths[i]].update(map(" ".join, zip(words, words[1:] or [""])))
+            phrases[self.paths[i]].update(_phrases(text))
         for i in range(1, len(self.tags)):
             above = self.paths[self.parents[i]]
-            if above in pairs:
+            if above in phrases:
                 inside[above] = crc32(self.tags[i].encode(), inside[above])
-        # The same few pairs are kept wherever a text recurs.
-        return {path: (nsmallest(FEATURES, map(_hash, found)), inside[path]) for path, found in pairs.items()}
+        return {path: (list(map(_phrase_hash, found)), inside[path]) for path, found in phrases.items()}
 
 
 def unimportant_paths(pages: DataFrame, least_pages: int = 5, least: float = 0.3) -> DataFrame:
     """The paths to remove from the pages of each host: ``host, path``.
 
-    A path's importance lies between 0 and 1.  A word pair that every page has
-    there adds nothing to it and one of a single page adds most, so a notice
-    in which only a number changes has little.  The elements inside the path
-    count for a quarter.  Every path on ``least_pages`` pages or more is
+    A path's importance lies between 0 and 1.  Every phrase of its text counts.
+    One that every page has there adds nothing and one of a single page adds
+    most, so a notice in which only a number changes has little.  The elements
+    inside the path count for a quarter.  Every path on ``least_pages`` pages or more is
     judged.  It goes if its importance is below the share ``least`` of the most
     important path's, so pages that are all alike keep their text.
     """
     seen = _paths(pages)
     # Pages per value first, so that a host of any size is added up in many tasks.
     values = seen.select("host", "path", F.inline(F.concat(
-        F.transform("pairs", lambda pair: F.struct(F.lit(True).alias("is_content"), pair.alias("value"))),
+        F.transform("phrases", lambda phrase: F.struct(F.lit(True).alias("is_content"), phrase.alias("value"))),
         F.array(F.struct(F.lit(False).alias("is_content"), F.col("inside").alias("value"))),
     ))).groupBy("host", "path", "is_content", "value").agg(F.count("*").alias("n"))
     paths = values.groupBy("host", "path").agg(
@@ -229,17 +247,17 @@ def unimportant_paths(pages: DataFrame, least_pages: int = 5, least: float = 0.3
 
 
 def _paths(pages: DataFrame) -> DataFrame:
-    """``host, page, path, pairs, inside`` for each path with text of each page; ``page`` is a hash of its HTML."""
+    """``host, page, path, phrases, inside`` for each path with text of each page; ``page`` is a hash of its HTML."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = []
             for host, key, html in zip(rows["host"], rows["page"], rows["html"]):
-                found += [(host, key, path, pairs, inside) for path, (pairs, inside) in Page(html).features().items()]
-            yield pd.DataFrame(found, columns=["host", "page", "path", "pairs", "inside"], dtype=object)
+                found += [(host, key, path, phrases, inside) for path, (phrases, inside) in Page(html).features().items()]
+            yield pd.DataFrame(found, columns=["host", "page", "path", "phrases", "inside"], dtype=object)
 
     rows = pages.select(host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("page"), "html")
-    return rows.mapInPandas(read, "host string, page bigint, path bigint, pairs array<bigint>, inside bigint")
+    return rows.mapInPandas(read, "host string, page bigint, path bigint, phrases array<bigint>, inside bigint")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -252,14 +270,18 @@ def main_text(pages: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     folder = run_folder(spark, "site-trees")
     unimportant_paths(pages).write.parquet(folder)
-    # Each page gets those of its own paths only, however many its host has.
-    own = _paths(pages).select("host", "page", "path").join(spark.read.parquet(folder), ["host", "path"])
-    removed = own.groupBy("host", "page").agg(F.collect_set("path").alias("paths"))
+    low = spark.read.parquet(folder)
+    rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("page"))
+    if low.groupBy("host").count().filter(F.col("count") > FEW_PATHS).isEmpty():
+        rows = rows.join(bounded_broadcast(low.groupBy("host").agg(F.collect_set("path").alias("paths"))), "host", "left")
+    else:
+        # Each page gets those of its own paths only, however many its host has.
+        own = _paths(pages).select("host", "page", "path").join(low, ["host", "path"])
+        rows = rows.join(own.groupBy("host", "page").agg(F.collect_set("path").alias("paths")), ["host", "page"], "left")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             texts = [Page(html).text(frozenset(() if paths is None else paths)) for html, paths in zip(rows["html"], rows["paths"])]
             yield pd.DataFrame({"page_id": rows["page_id"].astype("Int64"), "url": rows["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
-    rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("page")).join(removed, ["host", "page"], "left")
     return rows.mapInPandas(extract, "page_id bigint, url string, text string, n_chars bigint")

@@ -52,6 +52,12 @@ def test_nested_elements_take_time_in_proportion():
     assert time.process_time() - start < 5
 
 
+def test_every_word_of_a_path_counts():
+    words = [f"{'x' * (i % 4)}word{i}" for i in range(100)]
+    seen = {str(Page(f"<p>{' '.join([*words[:i], 'other', *words[i + 1 :]])}").features()) for i in range(100)}
+    assert len(seen) == 100
+
+
 def test_notice_with_a_changing_number_goes(spark):
     page = "<body><div><p>You are reading the archive of our site, page {0}</p></div><section><p>text {0} of its own {1}</p></section></body>"
     rows = [(i, f"https://a.example/{i}", page.format(i, f"word{i} other{i} more{i} and{i}")) for i in range(60)]
