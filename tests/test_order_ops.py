@@ -65,6 +65,43 @@ def test_fold_matches_brute_force_on_hot_and_small_groups(spark):
         assert got[g] == brute_fold(values), g
 
 
+def _bar_rows(spark, rows):
+    """Rows for ``fold_bars`` from symbol, order and close."""
+    df = spark.createDataFrame(rows, "stock_id string, seq bigint, close float")
+    return df.select(F.lit(0).cast("bigint").alias("window_start"), "stock_id", "seq", "close", F.col("close").alias("low"), F.col("close").alias("high"), F.lit(2**30).alias("volume"))
+
+
+def test_small_groups_are_shuffled_once(spark):
+    rows = [(f"S{n % 9}", n, n / 8) for n in range(900)]
+    bars = halving.fold_bars(_bar_rows(spark, rows), ["window_start", "stock_id"], ["seq"])
+    assert bars._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_fold_keeps_groups_without_a_symbol_and_missing_closes(spark):
+    """Rows made up for the test; those without a symbol are enough to be cut into pieces."""
+    many = [(None, n, float(n % 50)) for n in range(halving.BUCKET + 10)]
+    few = [("A", 3, 8.0), ("A", 1, 2.0), ("A", 2, None), ("A", 3, 8.0), ("", 5, 4.0), ("B", 6, None)]
+    got = {r.stock_id: r for r in halving.fold_bars(_bar_rows(spark, many + few), ["window_start", "stock_id"], ["seq"]).collect()}
+    assert got[None].close == brute_fold([c for _, _, c in many])
+    # A missing close, and the one after it, count as the one before.
+    assert got["A"].close == brute_fold([2.0, 2.0, 2.0, 2.0])
+    assert got[""].close == 2.0 and got["B"].close is None
+    assert [got[k].volume for k in ("A", "", "B")] == [0, 2**30, 2**30]
+    small = halving.fold_bars(_bar_rows(spark, [(None, 2, 4.0), (None, 1, 8.0)]), ["window_start", "stock_id"], ["seq"]).collect()
+    assert [(r.stock_id, r.close) for r in small] == [(None, 4.0)]
+
+
+def test_many_large_groups_need_no_list(spark, monkeypatch):
+    monkeypatch.setattr(halving, "BUCKET", 20)
+    rows = _bar_rows(spark, [(f"S{n % 9}", n, float(n * n % 31)) for n in range(400)] + [("T", 7, 3.0)])
+    listed = halving.fold_bars(rows, ["window_start", "stock_id"], ["seq"])
+    monkeypatch.setattr(halving, "MAX_LISTED", 3)
+    unlisted = halving.fold_bars(rows, ["window_start", "stock_id"], ["seq"])
+    assert "BroadcastHashJoin" in listed._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in unlisted._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, listed.collect())) == sorted(map(tuple, unlisted.collect()))
+
+
 def test_late_quotes(spark):
     import datetime as dt
 
