@@ -15,7 +15,10 @@ from pyspark.sql import types as T
 from ..functions.windows import window_end_ms
 from ..schemas import BAR_KEY, DEFAULT_PERCENT, RANGE_DAYS
 from . import ranges
+from .lookup import bounded_broadcast
 
+#: Windows that may have an alert are looked up by a broadcast if they are this few.
+MAX_BROADCAST = 100_000
 #: Ranges so far, and whether they have had their alert.
 RANGE_SO_FAR = T.StructType(
     [
@@ -46,18 +49,28 @@ def _may_alert(percent: float) -> Column:
     return F.coalesce(grown, F.lit(False)) | (F.least(low, F.col("least_high")) < 0)
 
 
-def first_alerts(quotes: DataFrame, before: DataFrame, days: int = RANGE_DAYS, percent: float = DEFAULT_PERCENT) -> DataFrame:
+def touched_ranges(quotes: DataFrame, before: DataFrame) -> DataFrame:
+    """Per window and symbol of ``quotes``: their ``low``, ``high``, ``least_high`` and ``latest`` date, and the range ``before`` them.
+
+    ``quotes`` have ``window_start``, ``stock_id``, ``date``, ``low`` and ``high``.
+    ``before`` holds the ranges of earlier quotes (``RANGE_SO_FAR``).
+    """
+    own = quotes.groupBy(*BAR_KEY).agg(
+        F.min("low").alias("low"), F.max("high").alias("high"), F.min("high").alias("least_high"), F.max("date").alias("latest")
+    )
+    return own.join(before, BAR_KEY, "left")
+
+
+def first_alerts(quotes: DataFrame, touched: DataFrame, days: int = RANGE_DAYS, percent: float = DEFAULT_PERCENT) -> DataFrame:
     """Per window and symbol, the first quote after which the range is above ``percent``, with the range then.
 
-    ``quotes`` have ``window_start``, ``stock_id``, ``seq``, ``date``, ``low``
-    and ``high``; rows equal in ``seq`` are copies.  ``before`` holds the ranges
-    of earlier quotes (``RANGE_SO_FAR``); those that have had their alert get
-    no other.
+    ``quotes`` have ``seq`` too; rows equal in ``seq`` are copies.  ``touched``
+    are their ``touched_ranges``; those that have had their alert get no other.
     """
-    own = quotes.groupBy(*BAR_KEY).agg(F.min("low").alias("low"), F.max("high").alias("high"), F.min("high").alias("least_high"))
-    known = own.join(before, BAR_KEY, "left").filter(~F.coalesce("alerted", F.lit(False)) & _may_alert(percent))
+    known = touched.filter(~F.coalesce("alerted", F.lit(False)) & _may_alert(percent))
+    few = bounded_broadcast(known.select(*BAR_KEY, "min_low", "max_high"), MAX_BROADCAST)
     so_far = Window.partitionBy(*BAR_KEY).orderBy("seq")
-    running = quotes.join(known.select(*BAR_KEY, "min_low", "max_high"), BAR_KEY).select(
+    running = quotes.join(few, BAR_KEY).select(
         *BAR_KEY, "seq", "date",
         F.least(F.min("low").over(so_far), "min_low").alias("min_low"),
         F.greatest(F.max("high").over(so_far), "max_high").alias("max_high"),

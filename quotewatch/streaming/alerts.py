@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.text import alert_text
 from ..functions.windows import window_end_ms, window_start_ms
 from ..operators.alerts import LATEST_ALERT, merge_alerts, range_alerts
-from ..operators.early import RANGE_SO_FAR, first_alerts, merge_ranges
+from ..operators.early import RANGE_SO_FAR, first_alerts, merge_ranges, touched_ranges
 from ..operators.lateness import with_lateness
 from ..schemas import ANOMALY_COLUMNS, DAY_MS, DEFAULT_PERCENT, RANGE_DAYS
 from ..sources.merged import MergedTable
@@ -45,6 +47,16 @@ TIMED_MESSAGE = T.StructType(
 )
 
 
+@contextmanager
+def kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, worked out once for several uses and kept on the executors' disks until the last."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def early_alert_writer(
     topic: FileTopic, side: DataFrame, checkpoint: str, days: int = RANGE_DAYS, percent: float = DEFAULT_PERCENT, fold_every: int = 100
 ) -> Callable[[DataFrame, int], None]:
@@ -64,17 +76,18 @@ def early_alert_writer(
     def write(batch: DataFrame, batch_id: int) -> None:
         seen = kept_number(spark, f"{dates}/{batch_id}", lambda: NO_DATE)
         still_open = window_end_ms("window_start", days) * 1000 > F.lit(seen - DAY_MS * 1000)
-        quotes = with_lateness(batch.select("seq", "date", "stock_id", "low", "high"), {"late": days}).filter("NOT late")
-        quotes = quotes.withColumn("window_start", window_start_ms("date", days)).filter(still_open)
-
-        alerts = first_alerts(quotes, state.read(batch_id).filter(still_open), days, percent).join(side, "stock_id", "left")
-        texts = alerts.select(*EARLY_ALERT.names, F.lit(None).cast("string").alias("msg_key"), alert_text().alias("msg_value"))
-        topic.publish(texts, step=first + batch_id)
-
-        published = spark.read.schema(EARLY_ALERT).parquet(topic.step_path(first + batch_id))
-        own = quotes.select("window_start", "stock_id", F.col("low").alias("min_low"), F.col("high").alias("max_high"), F.lit(False).alias("alerted"))
-        state.put(batch_id, merge_ranges(own.unionByName(published.select(*own.columns[:-1], F.lit(True).alias("alerted")))), keep=still_open)
-        kept_number(spark, f"{dates}/{batch_id + 1}", lambda: max(seen, batch.agg(F.max(F.unix_micros("date"))).first()[0] or seen))
+        in_time = with_lateness(batch.select("seq", "date", "stock_id", "low", "high"), {"late": days}).filter("NOT late")
+        in_time = in_time.withColumn("window_start", window_start_ms("date", days)).filter(still_open)
+        with kept(in_time) as quotes, kept(touched_ranges(quotes, state.read(batch_id).filter(still_open))) as touched:
+            alerts = first_alerts(quotes, touched, days, percent).join(side, "stock_id", "left")
+            texts = alerts.select(*EARLY_ALERT.names, F.lit(None).cast("string").alias("msg_key"), alert_text().alias("msg_value"))
+            topic.publish(texts, step=first + batch_id)
+
+            published = spark.read.schema(EARLY_ALERT).parquet(topic.step_path(first + batch_id))
+            own = touched.select("window_start", "stock_id", F.col("low").alias("min_low"), F.col("high").alias("max_high"), F.lit(False).alias("alerted"))
+            state.put(batch_id, merge_ranges(own.unionByName(published.select(*own.columns[:-1], F.lit(True).alias("alerted")))), keep=still_open)
+            # Late quotes are older than others, so the greatest date is among these.
+            kept_number(spark, f"{dates}/{batch_id + 1}", lambda: max(seen, touched.agg(F.max(F.unix_micros("latest"))).first()[0] or seen))
 
     return write
 

@@ -66,6 +66,41 @@ def test_early_alerts_in_any_batches(spark, tmp_path):
         assert got == want and len(want) > 5
 
 
+def test_early_alerts_read_each_batch_twice(spark, tmp_path):
+    """Quotes made up for the test.  One pass finds the late ones, one reads all others."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    rows = [(n, dt.datetime(2020, 1, 1 + n // 10), f"S{n % 7}", 9.0 - n % 7, 10.0) for n in range(200)]
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3).map(counted), "seq bigint, date timestamp, stock_id string, low double, high double")
+    topic = FileTopic(spark, str(tmp_path / "topic"))
+    write = alerts.early_alert_writer(topic, spark.createDataFrame([], "stock_id string, title string"), str(tmp_path / "checkpoint"))
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    write(batch, 0)
+    assert reads.value == 2 * len(rows) and topic.read(alerts.EARLY_ALERT).count() > 5
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
+
+
+def test_early_alerts_of_odd_batches(spark, tmp_path):
+    """Quotes made up for the test: without symbol, date or prices, and a batch without any."""
+    day = lambda n: dt.datetime(2020, 1, n)
+    batches = [
+        [(1, day(3), None, 1.0, 10.0), (2, None, "A", 1.0, 10.0), (3, day(3), "A", None, 10.0), (3, day(3), "A", None, 10.0), (4, day(3), "", 9.0, None)],
+        [],
+        [(5, day(4), "A", 5.0, None), (6, day(4), "", None, 20.0), (7, day(20), "B", 9.0, 10.0)],
+        [(8, day(4), "C", 1.0, 10.0), (9, day(20), "B", 1.0, 1.0)],
+    ]
+    topic = FileTopic(spark, str(tmp_path / "topic"))
+    write = alerts.early_alert_writer(topic, spark.createDataFrame([("A", "One")], "stock_id string, title string"), str(tmp_path / "checkpoint"))
+    for n, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, "seq bigint, date timestamp, stock_id string, low double, high double"), n)
+    got = {(r.stock_id, r.title, r.seq, r.min_low, r.max_high) for r in topic.read(alerts.EARLY_ALERT).collect()}
+    assert got == {("A", "One", 5, 5.0, 10.0), ("", None, 6, 9.0, 20.0), ("B", None, 9, 1.0, 10.0)}
+
+
 def test_every_anomaly_has_an_early_alert_without_late_quotes(spark, data_root, tmp_path):
     quotes = spark.read.parquet(f"{data_root}/sf0.001/quotes.parquet").withColumn("seq", F.unix_micros("date"))
     quotes.write.parquet(str(tmp_path / "quotes.parquet"))
