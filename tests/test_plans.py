@@ -44,3 +44,10 @@ def test_bars_use_partial_aggregation_and_one_shuffle(spark, folder):
     assert "partial_avg" in p and "partial_min" in p
     executed = plan(df)
     assert executed.count("Exchange hashpartitioning") <= 1
+
+
+def test_titled_literal_bars_shuffle_quotes_once(spark, folder):
+    p = plan(jobs.titled_bars_literal(spark, folder))
+    quotes, titles = p.split("BroadcastExchange")
+    assert quotes.count("Exchange hashpartitioning(window_start") == 1 == quotes.count("Exchange")
+    assert "symbol_lines" in titles and "BroadcastHashJoin" in quotes
